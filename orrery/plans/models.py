@@ -171,3 +171,13 @@ def export_scoring_model(spark: SparkSession, sf_dir: str) -> DataFrame:
         "_row", F.col("prediction").alias("prediction_after"))
     return before.join(after, "_row").select(NAME, LABEL, "prediction_before",
                                              "prediction_after")
+
+
+def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    catalog = models.with_side(read_catalog(spark, sf_dir))
+    return catalog.select(NAME, "P_UPDATE", LABEL, "side")
+
+
+def split_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    catalog = models.with_side(read_catalog(spark, sf_dir))
+    return catalog.groupBy("side", LABEL).agg(F.count(F.lit(1)).alias("n"))
