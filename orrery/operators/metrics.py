@@ -24,7 +24,8 @@ def confusion_counts(df: DataFrame, label: str, prediction: str = "prediction")
         .agg(F.count(F.lit(1)).alias("n"))
 
 
-def _classes(counts: DataFrame) -> list:
+def class_values(counts: DataFrame) -> list:
+    """Sorted union of the labels and predictions present."""
     values = (counts.select(F.col("label").cast("double").alias("c"))
               .union(counts.select(F.col("prediction").cast("double").alias("c")))
               .where(F.col("c").isNotNull()).distinct().limit(MAX_CLASSES + 1).collect())
@@ -36,7 +37,7 @@ def _classes(counts: DataFrame) -> list:
 def class_grid(counts: DataFrame, classes: list) -> DataFrame:
     """Counts for every ordered pair of classes, zero where a pair never occurs."""
     spark = counts.sparkSession
-    grid = spark.createDataFrame([(a, b) for a in classes for b in classes],
+    grid = spark.createDataFrame([(float(a), float(b)) for a in classes for b in classes],
                                  "label double, prediction double")
     got = counts.select(F.col("label").cast("double").alias("label"),
                         F.col("prediction").cast("double").alias("prediction"), "n")
@@ -48,9 +49,9 @@ def class_grid(counts: DataFrame, classes: list) -> DataFrame:
 def per_class(counts: DataFrame, classes: list | None = None) -> DataFrame:
     """(class_value, support, predicted, tp, precision, recall, f1, weight)."""
     if classes is None:
-        classes = _classes(counts)
+        classes = class_values(counts)
     spark = counts.sparkSession
-    base = spark.createDataFrame([(c,) for c in classes], "class_value double")
+    base = spark.createDataFrame([(float(c),) for c in classes], "class_value double")
     got = counts.select(F.col("label").cast("double").alias("label"),
                         F.col("prediction").cast("double").alias("prediction"), "n")
     support = got.groupBy(F.col("label").alias("class_value")).agg(F.sum("n").alias("support"))
@@ -97,5 +98,5 @@ def confusion_grid(counts: DataFrame, classes: list) -> DataFrame:
     grid = class_grid(counts, classes)
     wide = grid.groupBy("label").pivot("prediction", [float(c) for c in classes]).agg(F.sum("n"))
     return wide.select(F.col("label").cast("int").alias("label"),
-                       *[F.coalesce(F.col(str(float(c))), F.lit(0)).cast("bigint")
+                       *[F.coalesce(F.col(f"`{float(c)}`"), F.lit(0)).cast("bigint")
                          .alias(f"pred_{int(c)}") for c in classes]).orderBy("label")

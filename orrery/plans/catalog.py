@@ -220,3 +220,25 @@ def chi_square_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def select_chi_square(spark: SparkSession, sf_dir: str) -> DataFrame:
     return chisquare.select_k_best(_chi_square(spark, sf_dir), 15)
 
+
+
+# Reference SQL of the jobs whose results SQL states exactly, over a view
+# named planet_catalog; tests compare the jobs with them.
+ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM planet_catalog"
+
+NULL_COUNTS_SQL = """
+UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM planet_catalog)
+ON COLUMNS(*) INTO NAME column_name VALUE null_count"""
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT P_HABITABLE, count(*)::BIGINT AS n FROM planet_catalog GROUP BY P_HABITABLE"""
+
+PREVIEW_ROWS_SQL = """
+SELECT (row_number() OVER (ORDER BY P_NAME NULLS FIRST, P_UPDATE NULLS FIRST,
+          P_MASS NULLS FIRST, P_RADIUS NULLS FIRST, P_PERIOD NULLS FIRST,
+          S_DISTANCE NULLS FIRST, P_DETECTION NULLS FIRST, P_YEAR NULLS FIRST,
+          P_HABITABLE NULLS FIRST))::INT AS rank,
+       P_NAME, P_UPDATE, P_DETECTION, P_YEAR, P_MASS, P_RADIUS, P_PERIOD, S_DISTANCE,
+       P_HABITABLE
+FROM planet_catalog
+ORDER BY rank LIMIT 20"""

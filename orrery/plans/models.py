@@ -181,3 +181,15 @@ def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def split_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     catalog = models.with_side(read_catalog(spark, sf_dir))
     return catalog.groupBy("side", LABEL).agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL of the split over a view named planet_catalog.
+SPLIT_SIDE_SQL = ("CASE WHEN ('0x' || substr(md5('42:' || P_NAME), 1, 8))::UBIGINT % 100 < 80 "
+                  "THEN 'train' ELSE 'test' END")
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT P_NAME, P_UPDATE, P_HABITABLE, {SPLIT_SIDE_SQL} AS side FROM planet_catalog"""
+
+SPLIT_CLASS_COUNTS_SQL = f"""
+SELECT {SPLIT_SIDE_SQL} AS side, P_HABITABLE, count(*)::BIGINT AS n
+FROM planet_catalog GROUP BY 1, 2"""
