@@ -9,10 +9,10 @@ partition, so restarts from the checkpoint never store a record twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import RECORD_SCHEMA, table_ddl
@@ -74,12 +74,17 @@ def append_batches(stream: DataFrame, table: str, checkpoint: str,
     """Start a query that appends each micro-batch to ``table`` exactly once.
 
     ``transform`` maps a batch frame and its id to the rows to store. The
-    table must be partitioned by ``batch_id``, the last column.
+    table must be partitioned by ``batch_id``, the last column; each batch
+    overwrites exactly its own partition, so a replay replaces, never adds.
     """
+    view = f"_batch_{uuid.uuid4().hex}"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch, batch_id) if transform else batch
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
-         .option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+        rows.createOrReplaceTempView(view)
+        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {batch_id}) "
+                              f"SELECT {columns} FROM {view}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
