@@ -37,8 +37,7 @@ def outcome(value: Column, keys: list[str] = STREAM_COLUMNS) -> Column:
     """First decoding outcome that applies: null_value, empty, not_json, complete, partial."""
     text = decode_payload(value)
     obj = parse_object(text)
-    has_all = F.forall(F.array(*[F.lit(k) for k in keys]),
-                       lambda k: F.array_contains(F.map_keys(obj), k))
+    has_all = F.size(F.array_except(F.array(*[F.lit(k) for k in keys]), F.map_keys(obj))) == 0
     return (F.when(value.isNull(), "null_value")
             .when(F.octet_length(value) == 0, "empty")
             .when(obj.isNull(), "not_json")

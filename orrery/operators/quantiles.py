@@ -227,6 +227,7 @@ def filter_outliers(df: DataFrame, columns: list[str], k: float = 1.5,
         if q1 is None:
             return df.where(F.lit(False))
         iqr = q3 - q1
-        v = present(df, c)
-        cond = cond & v.isNotNull() & v.between(q1 - k * iqr, q3 + k * iqr)
+        v = F.col(c)
+        # NaN sorts above every number, so the upper bound also drops it.
+        cond = cond & v.isNotNull() & (v >= q1 - k * iqr) & (v <= q3 + k * iqr)
     return df.where(cond)

@@ -152,3 +152,40 @@ def test_stream_restart_stores_each_record_once(spark, odd_dir):
     stored = spark.table(table)
     assert stored.count() == records.count()
     assert stored.select("partition", "offset").distinct().count() == records.count()
+
+
+def _q(sorted_values, p):
+    n = len(sorted_values)
+    return sorted_values[max(0, math.ceil(p * n) - 1)]
+
+
+def test_approx_quartiles_within_rank_error(spark, odd_dir):
+    from orrery.plans import catalog as catalog_jobs
+    got = {r.column_name: r for r in catalog_jobs.approx_quartiles(spark, odd_dir).collect()}
+    df = read_catalog(spark, odd_dir)
+    numeric = [f.name for f in df.schema.fields
+               if f.dataType.simpleString() in ("int", "double")]
+    rows = df.select(*numeric).collect()
+    for c in numeric:
+        values = sorted(float(r[c]) for r in rows
+                        if r[c] is not None and not (isinstance(r[c], float) and math.isnan(r[c])))
+        if not values:
+            assert got[c].q1 is None
+            continue
+        assert _q(values, 0.20) <= got[c].q1 <= _q(values, 0.30), c
+        assert _q(values, 0.70) <= got[c].q3 <= _q(values, 0.80), c
+
+
+def test_exact_quartiles_match_brute_force(spark, odd_dir):
+    from orrery.plans import catalog as catalog_jobs
+    got = {r.column_name: r for r in catalog_jobs.exact_quartiles(spark, odd_dir).collect()}
+    df = read_catalog(spark, odd_dir)
+    rows = df.select("P_PERIOD", "S_MAG", "P_YEAR").collect()
+    for c in ("P_PERIOD", "S_MAG", "P_YEAR"):
+        values = sorted(float(r[c]) for r in rows
+                        if r[c] is not None and not (isinstance(r[c], float) and math.isnan(r[c])))
+        n = len(values)
+        for p, field in ((0.25, "q1"), (0.75, "q3")):
+            h = p * (n - 1)
+            lo, hi = values[math.floor(h)], values[min(n - 1, math.floor(h) + 1)]
+            assert got[c][field] == pytest.approx(lo + (h - math.floor(h)) * (hi - lo))
