@@ -20,23 +20,27 @@ from ..functions.values import distinct_key
 
 
 def contingency(df: DataFrame, features: list[str], label: str) -> DataFrame:
-    """(feature, value, label, n) cells; NULL is a value of its own."""
+    """(feature, value, is_null, _label, o) cells; NULL is a value of its own."""
     keyed = df.select(F.col(label).alias("_label"),
                       *[distinct_key(df, c).alias(c) for c in features])
     cells = keyed.unpivot(["_label"], features, "feature", "value")
-    return cells.groupBy("feature", "value", "_label").agg(F.count(F.lit(1)).alias("o"))
+    # NULL is a category of its own; an explicit flag keeps the later joins equi-joins.
+    cells = cells.select("feature", "_label", F.col("value").isNull().alias("is_null"),
+                         F.coalesce("value", F.lit("")).alias("value"))
+    return cells.groupBy("feature", "value", "is_null", "_label") \
+        .agg(F.count(F.lit(1)).alias("o"))
 
 
 def chi_square_scores(df: DataFrame, features: list[str], label: str) -> DataFrame:
     """(feature, statistic, degrees_of_freedom, p_value) per feature, in feature order."""
     cells = contingency(df, features, label)
-    rows_total = cells.groupBy("feature", "value").agg(F.sum("o").alias("rt"))
+    rows_total = cells.groupBy("feature", "value", "is_null").agg(F.sum("o").alias("rt"))
     cols_total = cells.groupBy("feature", "_label").agg(F.sum("o").alias("ct"))
     n_total = cells.groupBy("feature").agg(F.sum("o").alias("n"))
     dims = (rows_total.groupBy("feature").agg(F.count(F.lit(1)).alias("n_values"))
             .join(cols_total.groupBy("feature").agg(F.count(F.lit(1)).alias("n_labels")),
                   "feature"))
-    joined = (cells.join(rows_total, ["feature", "value"])
+    joined = (cells.join(rows_total, ["feature", "value", "is_null"])
               .join(cols_total, ["feature", "_label"])
               .join(n_total, "feature")
               .withColumn("e", F.col("rt") * F.col("ct") / F.col("n")))

@@ -189,3 +189,69 @@ def test_exact_quartiles_match_brute_force(spark, odd_dir):
             h = p * (n - 1)
             lo, hi = values[math.floor(h)], values[min(n - 1, math.floor(h) + 1)]
             assert got[c][field] == pytest.approx(lo + (h - math.floor(h)) * (hi - lo))
+
+
+def test_category_codes_match_python_ranking(spark, odd_dir):
+    from collections import Counter
+
+    from orrery.plans import catalog as catalog_jobs
+    got = {(r.column_name, r.value): (r.n, r.code)
+           for r in catalog_jobs.category_codes(spark, odd_dir).collect()}
+    df = read_catalog(spark, odd_dir)
+    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    rows = df.select(*strings).collect()
+    for c in strings:
+        counts = Counter(r[c] for r in rows if r[c] is not None)
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        for code, (value, n) in enumerate(ranked):
+            assert got[(c, value)] == (n, code), (c, value)
+        assert got[(c, None)] == (sum(1 for r in rows if r[c] is None), len(ranked))
+
+
+def test_chi_square_matches_python(spark, odd_dir):
+    from collections import Counter
+
+    from orrery.plans import catalog as catalog_jobs
+    got = {r.feature: r for r in catalog_jobs.chi_square_scores(spark, odd_dir).collect()}
+    df = read_catalog(spark, odd_dir)
+    rows = df.select("P_DETECTION", "P_HABZONE_CON", "P_YEAR", "P_HABITABLE").collect()
+    years = [r.P_YEAR for r in rows if r.P_YEAR is not None]
+    fill = int(sum(years) / len(years))
+    for feature in ("P_DETECTION", "P_HABZONE_CON", "P_YEAR"):
+        pairs = [((r[feature] if r[feature] is not None or feature != "P_YEAR" else fill),
+                  r.P_HABITABLE) for r in rows]
+        if feature == "P_HABZONE_CON":
+            mean = [r[feature] for r in rows if r[feature] is not None]
+            fill_c = int(sum(mean) / len(mean))
+            pairs = [((v if v is not None else fill_c), lab) for v, lab in pairs]
+        cells = Counter(pairs)
+        values = Counter(v for v, _ in pairs)
+        labels = Counter(lab for _, lab in pairs)
+        n = len(pairs)
+        stat = sum((cells.get((v, lab), 0) - values[v] * labels[lab] / n) ** 2
+                   / (values[v] * labels[lab] / n) for v in values for lab in labels)
+        assert got[feature].statistic == pytest.approx(stat, rel=1e-9)
+        assert got[feature].degrees_of_freedom == (len(values) - 1) * (len(labels) - 1)
+
+
+def test_decode_outcomes_match_python(spark, odd_dir):
+    from collections import Counter
+    got = {r.outcome: r.n for r in messages.message_decode_summary(spark, odd_dir).collect()}
+    want = Counter()
+    for r in read_messages(spark, odd_dir).select("value").collect():
+        if r.value is None:
+            want["null_value"] += 1
+        elif len(r.value) == 0:
+            want["empty"] += 1
+        else:
+            try:
+                obj = json.loads(bytes(r.value).decode("utf-8"))
+            except ValueError:
+                obj = None
+            if not isinstance(obj, dict):
+                want["not_json"] += 1
+            elif all(c in obj for c in STREAM_COLUMNS):
+                want["complete"] += 1
+            else:
+                want["partial"] += 1
+    assert got == {k: want.get(k, 0) for k in messages.OUTCOMES}
