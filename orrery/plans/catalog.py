@@ -121,15 +121,15 @@ def _catalog_dictionary(spark: SparkSession, sf_dir: str):
 
 def index_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     df, cols, dictionary = _catalog_dictionary(spark, sf_dir)
-    keyed = df.withColumn("_name", F.col("P_NAME")).withColumn("_update", F.col("P_UPDATE"))
-    encoded = prepare.encode_categories(keyed, dictionary, cols)
+    keyed = df.withColumn("_name", F.col("P_NAME"))
     indexed = [c + "_indexed" for c in cols]
     body = [f.name for f in df.schema.fields if f.name not in cols]
-    written = _write(encoded.select("_name", "_update", *body, *indexed), spark,
-                     "index_categories")
+    encoded = _write(prepare.encode_categories(keyed, dictionary, cols)
+                     .select("_name", *body, *indexed), spark, "index_categories_rows")
+    _write(encoded.select(*body, *indexed), spark, "index_categories")
     parts = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.col(c + "_indexed").cast("double").alias("code")) for c in cols])
-    return written.select(F.col("_name").alias("P_NAME"), F.col("_update").alias("P_UPDATE"),
+    return encoded.select(F.col("_name").alias("P_NAME"), "P_UPDATE",
                           F.explode(parts).alias("p")).select("P_NAME", "P_UPDATE", "p.*")
 
 
@@ -142,13 +142,15 @@ def _impute(spark: SparkSession, sf_dir: str, strategy: str) -> DataFrame:
     df = read_catalog(spark, sf_dir)
     cols = _numeric_features(df)
     imputed, _ = prepare.impute(df, cols, strategy)
-    written = _write(imputed.select("P_NAME", *cols, *[c + "_imputed" for c in cols]), spark,
-                     f"impute_{strategy}")
+    imputed = _write(imputed.select("P_NAME", *cols, *[c + "_imputed" for c in cols]), spark,
+                     f"impute_{strategy}_rows")
+    _write(imputed.select("P_NAME", *[c + "_imputed" for c in cols]), spark,
+           f"impute_{strategy}")
     parts = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.col(c).cast("double").alias("original"),
                                F.col(c + "_imputed").cast("double").alias("imputed"))
                       for c in cols])
-    return written.select("P_NAME", F.explode(parts).alias("p")).select("P_NAME", "p.*")
+    return imputed.select("P_NAME", F.explode(parts).alias("p")).select("P_NAME", "p.*")
 
 
 def impute_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
