@@ -47,13 +47,20 @@ def _in_range(value: Column, t: _Target) -> Column:
     return cond
 
 
-def order_statistics(df: DataFrame, wanted: dict[str, list[int]]) -> dict[tuple[str, int], float]:
-    """Exact k-th smallest present value (1-based) for each column and rank."""
+def order_statistics(df: DataFrame, wanted: dict[str, list[int]],
+                     sizes: dict[str, int] | None = None) -> dict[tuple[str, int], float]:
+    """Exact k-th smallest present value (1-based) for each column and rank.
+
+    ``sizes`` (present values per column) saves a counting pass when known.
+    """
     values = {c: present(df, c).cast("double") for c in wanted}
-    counts = df.agg(*[F.count(values[c]).alias(f"n{i}") for i, c in enumerate(wanted)]).first()
+    if sizes is None:
+        counts = df.agg(*[F.count(values[c]).alias(f"n{i}")
+                          for i, c in enumerate(wanted)]).first()
+        sizes = {c: counts[f"n{i}"] for i, c in enumerate(wanted)}
     targets: list[_Target] = []
-    for i, (c, ranks) in enumerate(wanted.items()):
-        n = counts[f"n{i}"]
+    for c, ranks in wanted.items():
+        n = sizes[c]
         for k in ranks:
             if 1 <= k <= n:
                 targets.append(_Target(c, k, inside=n))
@@ -132,7 +139,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
             h = p * (n - 1)
             ranks |= {math.floor(h) + 1, min(n, math.floor(h) + 2)}
         wanted[c] = sorted(ranks)
-    stats = order_statistics(df, wanted) if wanted else {}
+    stats = order_statistics(df, wanted, sizes) if wanted else {}
     out = {}
     for c in columns:
         n = sizes[c]
@@ -154,9 +161,9 @@ def lower_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Smallest value v with at least half of the column's values at or below v."""
     counts = df.agg(*[F.count(present(df, c)).alias(f"n{i}")
                       for i, c in enumerate(columns)]).first()
-    wanted = {c: [math.ceil(counts[f"n{i}"] / 2)] for i, c in enumerate(columns)
-              if counts[f"n{i}"] > 0}
-    stats = order_statistics(df, wanted) if wanted else {}
+    sizes = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
+    wanted = {c: [math.ceil(sizes[c] / 2)] for c in columns if sizes[c] > 0}
+    stats = order_statistics(df, wanted, sizes) if wanted else {}
     return {c: stats.get((c, wanted[c][0])) if c in wanted else None for c in columns}
 
 

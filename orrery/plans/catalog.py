@@ -24,7 +24,7 @@ CHI_SQUARE_FEATURES = [
     "S_CONSTELLATION_ABR", "S_CONSTELLATION_ENG",
 ]
 
-# Columns screened for outliers by the training notebook's filter.
+# Columns screened by the outlier filter: distance, magnitude, period and radius.
 OUTLIER_COLUMNS = ["S_DISTANCE", "S_MAG", "P_PERIOD", "P_RADIUS"]
 
 

@@ -36,12 +36,12 @@ def apply_preparation(df: DataFrame, fills: dict, dictionary: DataFrame,
     return coded.select(*keys, *numeric, *[c + "_indexed" for c in strings])
 
 
-def fit_scoring_state(reference: DataFrame):
-    """Means (0 for a column without values) and category codes from ``reference``."""
-    numeric, strings = _kinds(reference)
-    means = mean_values(reference, [c for c in numeric if c != LABEL])
+def fit_scoring_state(fitted_on: DataFrame):
+    """Means (0 for a column without values) and category codes from ``fitted_on``."""
+    numeric, strings = _kinds(fitted_on)
+    means = mean_values(fitted_on, [c for c in numeric if c != LABEL])
     fills = {c: (m if m is not None else 0.0) for c, m in means.items()}
-    return fills, prepare.category_dictionary(reference, strings)
+    return fills, prepare.category_dictionary(fitted_on, strings)
 
 
 def prepare_batch(batch: DataFrame, keys=KEYS) -> DataFrame:

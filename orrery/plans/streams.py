@@ -159,9 +159,9 @@ def stream_prediction_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def micro_batch_preparation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per micro-batch: refit means and codes on the batch itself, as a refitting consumer does.
 
-    Stores each record's per-batch feature array and batch id; the reference's
-    consumer did the same refit on every batch, which makes a record's codes
-    depend on its neighbours.
+    Stores each record's per-batch feature array and batch id. Refitting per
+    batch makes a record's codes depend on its neighbours; the scoring jobs
+    avoid that by applying state fitted once.
     """
     base = run_dir(spark, "micro_batch_preparation")
     records = topic.read_topic(spark, messages_topic(sf_dir))

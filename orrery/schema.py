@@ -58,7 +58,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType(), True),
 ])
 
-# Catalog columns the training notebook drops before anything else: unused
+# Catalog columns dropped before training: unused
 # measurements, free text and flags.
 UNUSED_COLUMNS = [
     "P_GEO_ALBEDO", "P_DETECTION_MASS", "P_DETECTION_RADIUS", "P_ALT_NAMES", "P_ATMOSPHERE",
