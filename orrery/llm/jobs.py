@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir, table_path
-from . import bpe, exact, language, packing, private, simhash, tokens, toxicity
+from . import bpe, exact, language, packing, private, repeats, simhash, tokens, toxicity
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,3 +96,11 @@ def write_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = run_dir(spark, "tokens")
     tokens.write_tokens(_documents(spark, sf_dir), path, _tokenizer("word_bpe_49k.json"), end_id=1)
     return tokens.read_tokens(spark, path).select("doc_id", "start", "n_tokens", tokens.ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove every byte covered by a 200-byte string that occurs twice; the remaining bytes are returned as a digest."""
+    kept = repeats.remove_repeats(_documents(spark, sf_dir), length=200)
+    removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
+    return kept.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .anchors import SubstringHashes
+
 KEPT = 64  # hashes in a fingerprint
-_BASE = 0x9E3779B97F4A7C15
 
 
 def phrase_ends(text: str, common: list[int] | None = None) -> list[int]:
@@ -53,32 +54,15 @@ def _common_prefix(a: str, b: str) -> int:
     return low
 
 
-def _powers(n: int, base: int) -> np.ndarray:
-    factors = np.full(n + 1, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-class _Hasher:
-    """64-bit hashes of many substrings of a text at once, from one running sum."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def signature(self, text: str, ends: list[int]) -> np.ndarray:
-        if len(self.up) <= len(text):
-            self.up, self.down = (_powers(2 * len(text), b) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint64(1)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * self.up[:len(codes)], dtype=np.uint64)))
-        stop = np.array(ends, np.int64)
-        start = np.concatenate((np.zeros(min(1, len(stop)), np.int64), stop[:-1]))
-        mixed = (sums[stop] - sums[start]) * self.down[start]
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-        hashes = (mixed >> np.uint64(32)).astype(np.uint32)
-        if len(hashes) > 4 * KEPT:  # enough even if some phrase is there twice
-            hashes = np.partition(hashes, 2 * KEPT)[:2 * KEPT]
-        return np.unique(hashes)[:KEPT]
+def signature(text: str, ends: list[int]) -> np.ndarray:
+    """The smallest hashes of a text's phrases, in ascending order."""
+    stop = np.array(ends, np.int64)
+    start = np.concatenate((np.zeros(min(1, len(stop)), np.int64), stop[:-1]))
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    hashes = (SubstringHashes(codes).of(start, stop) >> np.uint64(32)).astype(np.uint32)
+    if len(hashes) > 4 * KEPT:  # enough even if the last phrase is there twice
+        hashes = np.partition(hashes, 2 * KEPT)[:2 * KEPT]
+    return np.unique(hashes)[:KEPT]
 
 
 def fingerprints(text: Column, revised: Column | None = None) -> Column:
@@ -90,8 +74,8 @@ def fingerprints(text: Column, revised: Column | None = None) -> Column:
     """
     @F.arrow_udf("struct<text: string, revised: string>")
     def parsed(texts: pa.Array, revisions: pa.Array) -> pa.Array:
-        hasher, out = _Hasher(), ([], [])
-        show = lambda text, ends: hasher.signature(text, ends).astype(">u4").tobytes().hex()
+        out = ([], [])
+        show = lambda text, ends: signature(text, ends).astype(">u4").tobytes().hex()
         for old, new in zip(texts, revisions, strict=True):
             old, new = old.as_py() or "", new.as_py()
             ends = phrase_ends(old)
