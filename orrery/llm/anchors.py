@@ -38,10 +38,10 @@ def window_runs(raw: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray,
     The anchor of a window of ``window`` bytes is the substring of ``anchor`` bytes
     with the smallest hash, the leftmost if equal, so equal windows have equal
     anchors at equal places. Returns for each run its first and last window's
-    start, the anchor's hash, and a hash of all its bytes and the anchor's place.
+    start, the anchor's place and hash, and a hash of all its bytes and the anchor's place.
     """
     if len(raw) < window:
-        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return *(np.zeros(0, np.int32),) * 3, *(np.zeros(0, np.int64),) * 2
     hashes = SubstringHashes(raw)
     at = np.arange(len(raw) - anchor + 1)
     key = hashes.of(at, at + anchor)
@@ -58,4 +58,4 @@ def window_runs(raw: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray,
     last = np.concatenate((first[1:], [n])) - 1
     place = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     context = hashes.of(first, last + window) + (place - first).astype(np.uint64) * np.uint64(_BASE)
-    return first.astype(np.int32), last.astype(np.int32), key[place].view(np.int64), context.view(np.int64)
+    return first.astype(np.int32), last.astype(np.int32), place.astype(np.int32), key[place].view(np.int64), context.view(np.int64)

@@ -12,7 +12,7 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
     ``links`` has two columns of one orderable type; the result has ``node`` and
-    ``component`` for every node that is linked to another. Alternates large and
+    ``component`` for every node but the smallest of each component. Alternates large and
     small stars: each node hands its larger, then its smaller neighbours to the
     smallest one it knows, until all of a component point to its smallest node.
     Every round is written to the shared checkpoint folder.

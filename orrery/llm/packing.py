@@ -128,9 +128,11 @@ def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
     def island(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         """One packing of a cell, evolved from those that the island holds and has received."""
         items = group.drop_duplicates("item").sort_values(["length", "item"], ascending=False).reset_index(drop=True)
-        place = pd.Series(items.index, index=items["item"])
-        packings = [[[int(i) for i in place[bin_["item"]]] for _, bin_ in one.groupby("bin")]
-                    for number, one in group.groupby("packing") if number >= 0]
+        held: dict[int, dict[int, list[int]]] = {}
+        for number, bin_, i in zip(group["packing"].tolist(), group["bin"].tolist(), pd.Index(items["item"]).get_indexer(group["item"]).tolist(), strict=True):
+            if number >= 0:
+                held.setdefault(number, {}).setdefault(bin_, []).append(i)
+        packings = [list(bins.values()) for bins in held.values()]
         best = evolve(items["length"].tolist(), packings, size, seed=1000 * int(key[0]) + int(key[-1]))
         at = {i: n for n, bin_ in enumerate(best) for i in bin_}
         return items.assign(cell=int(key[0]), island=int(key[-1]) if len(key) > 1 else 0, packing=0,

@@ -61,6 +61,8 @@ chapter 7 begins with 3 questions and 14 notes
 Copyright 2004 and 2011 by the authors
 a distance of 12,500 km or 7,767 miles
 item 555 costs 12 and item 0134 costs 9
+release 812.4.0.1 replaced 700.1.2.9 last week
+see 401.12.7.3 in the index and 300.1.1.2 below
 """.strip().splitlines()
 
 

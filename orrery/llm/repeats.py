@@ -11,12 +11,13 @@ strings they have in common: equal strings begin neighbouring suffixes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir
@@ -24,8 +25,8 @@ from .anchors import window_runs
 from .suffixes import suffix_array
 
 _RUNS = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
-                   ("anchor", pa.int64()), ("context", pa.int64())])
-_PIECES = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("first", pa.int32()), ("anchor", pa.int64()), ("bytes", pa.binary())])
+                   ("place", pa.int32()), ("anchor", pa.int64()), ("context", pa.int64())])
+_PIECES = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("first", pa.int32()), ("place", pa.int32()), ("anchor", pa.int64()), ("bytes", pa.binary())])
 _SPANS = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 
 
@@ -66,35 +67,50 @@ def repeated_spans(docs: DataFrame, length: int = 200, anchor: int = 80) -> Data
         for batch in batches:
             for row in batch.to_pylist():
                 raw = row["text"].encode()
-                yield pa.RecordBatch.from_pylist([{**row, "first": r["first"], "anchor": r["anchor"], "bytes": raw[r["first"]:r["last"] + length]}
+                yield pa.RecordBatch.from_pylist([{**row, **r, "place": r["place"] - r["first"], "bytes": raw[r["first"]:r["last"] + length]}
                                                   for r in row["runs"]], schema=_PIECES)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, group in groupby(rows, key=lambda row: row["anchor"]):
-            group, spans = list(group), []
-            for row, starts in zip(group, common_windows([r["bytes"] for r in group], length), strict=True):
+        def spans(rows: list[dict]) -> pa.RecordBatch:
+            found = []
+            for row, starts in zip(rows, common_windows([r["bytes"] for r in rows], length), strict=True):
                 for near in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else ():
-                    spans.append({**row, "start": row["first"] + int(near[0]), "stop": row["first"] + int(near[-1]) + length})
-            if spans:
-                yield pa.RecordBatch.from_pylist(spans, schema=_SPANS)
+                    found.append({**row, "start": row["first"] + int(near[0]), "stop": row["first"] + int(near[-1]) + length})
+            return pa.RecordBatch.from_pylist(found, schema=_SPANS)
+
+        rows, size = [], 0
+        for _, group in groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["anchor"]):
+            group = list(group)
+            # Strings in common lie around the anchor, so they hold half of the
+            # other bytes on its left or on its right: pieces alone with both are left out.
+            half = (length - anchor) // 2
+            sides = [(r["bytes"][max(0, r["place"] - half):r["place"]] if r["place"] >= half else None,
+                      r["bytes"][r["place"] + anchor:r["place"] + anchor + half + 1]) for r in group]
+            left, right = (Counter(side) for side in zip(*sides, strict=True))
+            rows += [r for r, (a, b) in zip(group, sides, strict=True) if (a is not None and left[a] > 1) or right[b] > 1]
+            size = sum(len(r["bytes"]) for r in rows)
+            if size > 50_000:
+                yield spans(rows)
+                rows = []
+        if rows:
+            yield spans(rows)
 
     ddl = "doc_id long, version long"
-    runs = docs.select("doc_id", "version", "text").mapInArrow(find_runs, f"{ddl}, first int, last int, anchor long, context long")
+    runs = docs.select("doc_id", "version", "text").mapInArrow(find_runs, f"{ddl}, first int, last int, place int, anchor long, context long")
     place = F.xxhash64("doc_id", "version", "first")
     contexts = runs.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(place).alias("chosen"))
-    anchors = contexts.groupBy("anchor").agg(F.sum("n").alias("places"), F.count("*").alias("kinds")).where("places > 1")
-    known = contexts.join(anchors, "anchor").select("anchor", "context", (F.col("n") > 1).alias("whole"),
-                                                    F.when(F.col("kinds") > 1, F.col("chosen")).alias("chosen"))
+    same_anchor = F.count("*").over(Window.partitionBy("anchor"))
+    known = contexts.withColumn("kinds", same_anchor).where("n > 1 OR kinds > 1").select(
+        "anchor", "context", (F.col("n") > 1).alias("whole"), F.when(F.col("kinds") > 1, F.col("chosen")).alias("chosen"))
     path = run_dir(docs.sparkSession, "repeats")
     (runs.join(known, ["anchor", "context"]).withColumn("compared", F.coalesce(place == F.col("chosen"), F.lit(False)))
-     .where("whole OR compared").select("doc_id", "version", "first", "last", "whole", "compared", "anchor")
+     .where("whole OR compared").select("doc_id", "version", "first", "last", "place", "whole", "compared", "anchor")
      .write.parquet(path))
     hits = docs.sparkSession.read.parquet(path)
-    wanted = hits.where("compared").groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs"))
+    wanted = hits.where("compared").groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last", "place", "anchor")).alias("runs"))
     texts = docs.select("doc_id", "version", "text").alias("d").join(
         wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id AND d.version = w.version")).select("d.*", "runs")
-    pieces = texts.mapInArrow(cut_pieces, f"{ddl}, first int, anchor long, bytes binary")
+    pieces = texts.mapInArrow(cut_pieces, f"{ddl}, first int, place int, anchor long, bytes binary")
     edges = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, f"{ddl}, start int, stop int")
     return hits.where("whole").select("doc_id", "version", F.col("first").alias("start"), (F.col("last") + length).alias("stop")).union(edges)
 
