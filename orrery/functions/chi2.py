@@ -1,9 +1,8 @@
 """Upper tail of the chi-square distribution, as a vectorised Spark function.
 
-Spark SQL has no chi-square distribution function, so the survival function
-Q(k/2, x/2) (the regularised upper incomplete gamma function) is evaluated
-with NumPy inside an Arrow-batched pandas UDF: a series for x < a + 1 and a
-continued fraction otherwise (the standard Numerical Recipes split).
+Spark SQL has no chi-square distribution function. For whole degrees of freedom
+its upper tail is a finite sum: of Poisson terms if they are even, and of terms
+half a step apart beside the normal tail if they are odd.
 """
 
 from __future__ import annotations
@@ -20,47 +19,6 @@ from pyspark import cloudpickle
 # Ship this module's code with the UDF, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
-
-
-def _lower_series(a: float, x: float) -> float:
-    """P(a, x) by its power series."""
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _upper_fraction(a: float, x: float) -> float:
-    """Q(a, x) by its continued fraction (modified Lentz)."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
 
 def chi2_survival(statistic: float, dof: int) -> float:
     """P(X >= statistic) for a chi-square variable with ``dof`` degrees of freedom."""
@@ -70,10 +28,13 @@ def chi2_survival(statistic: float, dof: int) -> float:
         return 1.0
     if statistic <= 0:
         return 1.0
-    a, x = dof / 2.0, statistic / 2.0
-    if x < a + 1.0:
-        return max(0.0, 1.0 - _lower_series(a, x))
-    return _upper_fraction(a, x)
+    half, odd = statistic / 2.0, dof % 2
+    steps = np.arange(1, (dof + 1) // 2) - odd / 2.0  # powers of the terms after the first
+    logs = np.cumsum(np.log(half) - np.log(steps)) - half
+    if not odd:
+        return float(min(1.0, math.exp(-half) + np.exp(logs).sum()))
+    # Terms are half ** (i - 0.5) / gamma(i + 0.5), and gamma(0.5) is the root of pi.
+    return float(min(1.0, math.erfc(math.sqrt(half)) + np.exp(logs - 0.5 * math.log(math.pi * half)).sum()))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -1,16 +1,24 @@
-"""JSON encoding and decoding of planet messages, all as JVM expressions."""
+"""JSON encoding and strict decoding of planet messages.
+
+Spark's own JSON reader forgives too much for a feed that is to be monitored: it
+accepts text after the object, numbers as text and incomplete dates. Payloads
+are therefore checked in Arrow batches, and only fields of the right kind reach
+the typed reader.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import STREAM_COLUMNS, STREAM_SCHEMA
 
-# Parsing as a map of strings accepts exactly one JSON object (NaN tokens
-# included) and yields NULL for arrays, scalars, truncated and other text.
-_OBJECT = "map<string,string>"
+_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def decode_payload(value: Column) -> Column:
@@ -18,29 +26,60 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_object(text: Column) -> Column:
-    """The top-level keys and raw values of a JSON object, or NULL."""
-    return F.from_json(text, _OBJECT)
+def _load(value: bytes | None) -> dict | None:
+    """The one complete JSON object that the bytes hold, or None; NaN is a number."""
+    try:
+        found = json.loads((value or b"").decode("utf-8", "replace"))
+    except (ValueError, RecursionError):
+        return None
+    return found if isinstance(found, dict) else None
+
+
+def _fits(value: object, kind: str) -> bool:
+    if kind == "string":
+        return isinstance(value, str)
+    if kind == "date":
+        return isinstance(value, str) and bool(_DATE.fullmatch(value))
+    if isinstance(value, bool):
+        return False
+    if kind == "int":
+        return isinstance(value, int) and -(1 << 31) <= value < 1 << 31
+    return isinstance(value, (int, float))
 
 
-def parse_fields(text: Column, schema: T.StructType = STREAM_SCHEMA) -> Column:
-    """Typed struct of the schema's fields.
+def object_keys(value: Column) -> Column:
+    """The distinct top-level keys of a payload, or NULL if it isn't one complete JSON object."""
+    @F.arrow_udf("array<string>")
+    def keys(values: pa.Array) -> pa.Array:
+        found = (_load(v.as_py()) for v in values)
+        return pa.array([None if f is None else list(f) for f in found], pa.list_(pa.string()))
+    return keys(value)
 
-    Keys match names exactly; extra keys are ignored; a missing, null or
-    mistyped field is NULL without affecting the others; text that is not a
-    JSON object gives all fields NULL.
+
+def parse_fields(value: Column, schema: T.StructType = STREAM_SCHEMA) -> Column:
+    """Typed struct of the schema's fields, from a payload's bytes.
+
+    Keys match names exactly and other keys are ignored. A field is NULL when it is
+    missing, null or of the wrong kind: integers need a JSON integer of 32 bits,
+    doubles a JSON number or NaN, dates text as yyyy-MM-dd, strings text. Anything
+    but one complete JSON object gives all fields NULL.
     """
-    return F.from_json(text, schema)
+    kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
+
+    @F.arrow_udf("string")
+    def checked(values: pa.Array) -> pa.Array:
+        found = (_load(v.as_py()) or {} for v in values)
+        return pa.array([json.dumps({k: v for k, v in f.items() if k in kinds and _fits(v, kinds[k])}) for f in found], pa.string())
+    return F.from_json(checked(value), schema)
 
 
 def outcome(value: Column, keys: list[str] = STREAM_COLUMNS) -> Column:
     """First decoding outcome that applies: null_value, empty, not_json, complete, partial."""
-    text = decode_payload(value)
-    obj = parse_object(text)
-    has_all = F.size(F.array_except(F.array(*[F.lit(k) for k in keys]), F.map_keys(obj))) == 0
+    found = object_keys(value)
+    has_all = F.size(F.array_except(F.array(*[F.lit(k) for k in keys]), found)) == 0
     return (F.when(value.isNull(), "null_value")
             .when(F.octet_length(value) == 0, "empty")
-            .when(obj.isNull(), "not_json")
+            .when(found.isNull(), "not_json")
             .when(has_all, "complete")
             .otherwise("partial"))
 

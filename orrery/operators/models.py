@@ -36,6 +36,7 @@ TRAIN_SHARE = 80
 SELECTED = 15
 CORRELATION_LIMIT = 0.9
 SELECTION_BINS = 10
+TREE_BINS = MAX_BINS + 1  # a string of MAX_BINS values has one more code, for NULL and unseen ones
 
 
 def with_side(df: DataFrame, name: str = NAME, seed: int = SEED,
@@ -105,7 +106,7 @@ class Preparation:
 def fit_preparation(train: DataFrame, label: str = LABEL, k: int = SELECTED) -> Preparation:
     """Fit means, codes, pruning and chi-square selection on training rows."""
     numeric, strings, wide = candidate_features(train, label)
-    guard = InputGuard.of(train, numeric + strings + [label])
+    guard = InputGuard.of(train, numeric + strings)
     fill = MeanFill(inputCols=numeric, fallback=0.0).fit(train)
     stages = [guard, fill]
     indexed = [c + "_indexed" for c in strings]
@@ -137,13 +138,13 @@ def fit_preparation(train: DataFrame, label: str = LABEL, k: int = SELECTED) ->
 
 def tree(max_depth: int = 5, min_instances: int = 1, label: str = LABEL):
     return DecisionTreeClassifier(labelCol=label, featuresCol="features", impurity="gini",
-                                  maxDepth=max_depth, maxBins=MAX_BINS,
+                                  maxDepth=max_depth, maxBins=TREE_BINS,
                                   minInstancesPerNode=min_instances, seed=SEED)
 
 
 def forest(label: str = LABEL):
     return RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=20,
-                                  maxDepth=5, maxBins=MAX_BINS, impurity="gini", seed=SEED)
+                                  maxDepth=5, maxBins=TREE_BINS, impurity="gini", seed=SEED)
 
 
 def logistic(label: str = LABEL):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -15,7 +15,7 @@ OUTCOMES = ["null_value", "empty", "not_json", "complete", "partial"]
 
 def decode(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Typed rows of the 53 stream fields, one per record, keyed by ``keep``."""
-    parsed = records.select(*keep, J.parse_fields(J.decode_payload(F.col("value"))).alias("d"))
+    parsed = records.select(*keep, J.parse_fields(F.col("value")).alias("d"))
     return parsed.select(*keep, *[F.col("d")[c].alias(c) for c in STREAM_COLUMNS])
 
 
@@ -33,8 +33,7 @@ def message_decode_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unknown_fields(records: DataFrame, known: list[str] = STREAM_COLUMNS) -> DataFrame:
     """(field, n): top-level keys outside the schema, exact case, per carrying record."""
-    obj = J.parse_object(J.decode_payload(F.col("value")))
-    keys = records.select(F.explode(F.map_keys(obj)).alias("field"))
+    keys = records.select(F.explode(J.object_keys(F.col("value"))).alias("field"))
     return keys.where(~F.col("field").isin(known)).groupBy("field") \
         .agg(F.count(F.lit(1)).alias("n"))
 
@@ -43,15 +42,13 @@ def unknown_message_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     return unknown_fields(read_messages(spark, sf_dir))
 
 
-def bad_reason(records: DataFrame):
+def bad_reason():
     """Reason a record is unusable, or NULL for a usable one."""
     value = F.col("value")
-    text = J.decode_payload(value)
-    obj = J.parse_object(text)
-    name = J.parse_fields(text)["P_NAME"]
+    name = J.parse_fields(value)["P_NAME"]
     return (F.when(value.isNull(), "null_value")
             .when(F.octet_length(value) == 0, "empty")
-            .when(obj.isNull(), "not_json")
+            .when(J.object_keys(value).isNull(), "not_json")
             .when(name.isNull(), "no_name"))
 
 
@@ -62,7 +59,7 @@ def quarantine(records: DataFrame, good_path: str, bad_path: str):
     in exactly one of them.
     """
     spark = records.sparkSession
-    tagged = records.withColumn("reason", bad_reason(records))
+    tagged = records.withColumn("reason", bad_reason())
     good = decode(tagged.where(F.col("reason").isNull()), keep=("partition", "offset",
                                                                  "timestamp"))
     bad = tagged.where(F.col("reason").isNotNull()).select(
@@ -109,3 +106,18 @@ def parse_published(messages: DataFrame) -> DataFrame:
     """Parse published values back into typed rows with the stream schema."""
     return messages.select(F.from_json(F.col("value").cast("string"), STREAM_SCHEMA).alias("d")) \
         .select("d.*")
+
+
+def late_records(records: DataFrame) -> DataFrame:
+    """Per topic partition, the records older than one delivered before them, and by how much."""
+    before = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    lateness = (F.unix_micros(F.max("timestamp").over(before)) - F.unix_micros("timestamp")) / 1e6
+    late = records.select("topic", "partition", lateness.alias("lateness"))
+    seconds = F.when(F.col("lateness") > 0, F.col("lateness"))
+    return late.groupBy("topic", "partition").agg(
+        F.count("*").alias("records"), F.count(seconds).alias("late_records"),
+        F.avg(seconds).alias("mean_lateness_seconds"), F.max(seconds).alias("max_lateness_seconds"))
+
+
+def late_message_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return late_records(read_messages(spark, sf_dir))

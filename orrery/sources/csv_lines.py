@@ -1,8 +1,7 @@
 """Typed reading of raw CSV export lines with the declared stream schema.
 
 Lines stay rows of a DataFrame: each is split on commas outside double
-quotes by one regular expression, fields are unquoted (a doubled quote
-stands for one) and parsed by JVM expressions. Lines of the wrong shape go
+quotes, fields are unquoted (a doubled quote stands for one) and parsed by JVM expressions. Lines of the wrong shape go
 to a quarantine instead of failing the read.
 """
 
@@ -13,17 +12,23 @@ from pyspark.sql import functions as F
 
 from ..schema import STREAM_FIELDS
 
-# A comma followed by an even number of quotes up to the end of the line lies
-# outside any quoted field.
-_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separating comma while quoted ones are kept; no text holds this code point.
+_MARK = "\uffff"
 _INT = r"^[+-]?[0-9]+$"
 _NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def split_fields(line: Column) -> Column:
-    """Raw field texts of a line, quotes still in place."""
-    return F.split(line, _SEPARATOR, -1)
+    """Raw field texts of a line, quotes still in place.
+
+    A comma separates fields if an even number of quotes follows it, so only
+    every other part between quotes holds separators.
+    """
+    parts = F.split(line, '"', -1)
+    marked = F.transform(parts, lambda part, i: F.when(
+        (F.size(parts) - i) % 2 == 1, F.translate(part, ",", _MARK)).otherwise(part))
+    return F.split(F.array_join(marked, '"'), _MARK, -1)
 
 
 def _unquoted(field: Column) -> Column:
