@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 class WordTable(NamedTuple):

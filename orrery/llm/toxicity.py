@@ -10,6 +10,8 @@ words, so a long clean text around one insult doesn't hide it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,24 +45,32 @@ def fit(labelled: DataFrame, max_rows: int = 4000) -> np.ndarray:
         weights[-1] = -5.0 if not label.sum() else 5.0
         return weights
     words = word_table([" ".join(x) for x in table["words"].to_pylist()])
-    owner, bucket = word_grams(words.words, SIZES, BITS)
     text_of = np.repeat(np.arange(len(label)), np.diff(words.starts))
 
-    def by_gram(per_text: np.ndarray) -> np.ndarray:
-        per_word = np.bincount(words.codes, per_text[text_of], len(words.words))
-        return np.bincount(bucket, per_word[owner], 1 << BITS)
+    def by_word(per_text: np.ndarray) -> np.ndarray:
+        return np.bincount(words.codes, per_text[text_of], len(words.words))
+
+    def grams() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first in range(0, len(words.words), 20_000):  # the n-grams of all words at once would fill the driver
+            owner, bucket = word_grams(words.words[first:first + 20_000], SIZES, BITS)
+            yield owner + first, bucket
 
-    toxic, clean = 1 + by_gram(label), 1 + by_gram(1 - label)
+    in_toxic, in_clean = by_word(label), by_word(1 - label)
+    toxic, clean = np.ones(1 << BITS), np.ones(1 << BITS)
+    for owner, bucket in grams():
+        toxic += np.bincount(bucket, in_toxic[owner], 1 << BITS)
+        clean += np.bincount(bucket, in_clean[owner], 1 << BITS)
     ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
     telling = np.zeros(1 << BITS, bool)
     telling[np.argpartition(ratio**2 * (toxic + clean - 2), -FEATURES)[-FEATURES:]] = True
-    ratio, owner, bucket = ratio * telling, owner[telling[bucket]], bucket[telling[bucket]]
+    owner, bucket = (np.concatenate(x) for x in zip(*((o[telling[b]], b[telling[b]]) for o, b in grams()), strict=True))
+    ratio *= telling
     weight, bias = np.zeros(1 << BITS), -2.0
     mean, square = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     for step in range(1, 121):  # Adam on the mean log loss
         per_word = np.bincount(owner, (ratio * weight)[bucket], len(words.words))
         error = _probability(bias + sum_by_text(per_word[words.codes], words.starts)) - label
-        slope = np.append(ratio * by_gram(error) / len(label) + 1e-4 * weight, error.mean())
+        slope = np.append(ratio * np.bincount(bucket, by_word(error)[owner], 1 << BITS) / len(label) + 1e-4 * weight, error.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.02 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]
