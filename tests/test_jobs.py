@@ -124,6 +124,8 @@ def test_saved_model_round_trip_and_guard(spark, data_dir):
     majority = max(r["count"] for r in test.groupBy("P_HABITABLE").count().collect())
     correct = again.transform(test).where(F.col("prediction") == F.col("P_HABITABLE")).count()
     assert correct > majority
+    unlabelled = again.transform(test.drop("P_HABITABLE")).groupBy("prediction").count()
+    assert {tuple(r) for r in unlabelled.collect()} == {tuple(r) for r in again.transform(test).groupBy("prediction").count().collect()}
     with pytest.raises(ValueError):
         again.transform(test.drop("P_YEAR"))
     with pytest.raises(ValueError):

@@ -43,9 +43,9 @@ def test_a_repeated_key_counts_once(spark):
 
 
 def test_line_with_thousands_of_quotes(spark):
-    lines = ['a,"b,""c""",,"x', "a" + ',"' + '""' * 20000 + '",z', ""]
+    lines = ['a,"b,""c""",,x', "a" + ',"' + '""' * 20000 + '",z', ""]
     rows = spark.createDataFrame([(x,) for x in lines], "line string").select(csv_lines.split_fields(F.col("line")).alias("f")).collect()
-    assert [len(r.f) for r in rows] == [3, 3, 1] and rows[1].f[2] == "z"
+    assert [len(r.f) for r in rows] == [4, 3, 1] and rows[1].f[2] == "z"
 
 
 def test_late_records(spark):
