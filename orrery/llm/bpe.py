@@ -25,20 +25,20 @@ WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 MERGE_SQL = """
 WITH RECURSIVE step AS (
-    SELECT word, place, token, 0 AS turn FROM symbols
+    SELECT word, place, token, false AS settled FROM symbols
     UNION ALL
-    SELECT word, place, CASE WHEN place = best % 4294967296 THEN (best // 4294967296)::INTEGER ELSE token END, turn + 1
-    FROM (
-        SELECT *, min(merged::BIGINT * 4294967296 + place) OVER (PARTITION BY word) AS best
-        FROM (SELECT *, lead(token) OVER w AS next_token, lag(place) OVER w AS previous
-              FROM step WINDOW w AS (PARTITION BY word ORDER BY place))
-        LEFT JOIN merges ON token = left_token AND next_token = right_token
+    (WITH pairs AS (
+        SELECT word, place, token, lead(token) OVER w AS next_token, lead(place) OVER w AS next_place
+        FROM step WHERE NOT settled WINDOW w AS (PARTITION BY word ORDER BY place)
+    ), best AS (
+        SELECT word, min(merged::BIGINT * 4294967296 + place) AS best,
+               arg_min(next_place, merged::BIGINT * 4294967296 + place) AS absorbed
+        FROM pairs JOIN merges ON token = left_token AND next_token = right_token GROUP BY word
     )
-    WHERE best IS NOT NULL AND previous IS DISTINCT FROM best % 4294967296
+    SELECT word, place, CASE WHEN place = best % 4294967296 THEN (best // 4294967296)::INTEGER ELSE token END, best IS NULL
+    FROM pairs LEFT JOIN best USING (word) WHERE place IS DISTINCT FROM absorbed)
 )
-SELECT word, list(token ORDER BY place) AS tokens
-FROM (SELECT *, max(turn) OVER (PARTITION BY word) AS last FROM step) WHERE turn = last
-GROUP BY word ORDER BY word
+SELECT word, list(token ORDER BY place) AS tokens FROM step WHERE settled GROUP BY word ORDER BY word
 """
 
 DECODE_SQL = """
