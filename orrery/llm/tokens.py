@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -66,18 +66,6 @@ def token_bytes(text: Column, tokenizer: str, end_id: int) -> Column:
     return encoded(text)
 
 
-def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:
-    """A text's token ids and then ``end_id``, as an array of integers; NULL is an empty text."""
-    end = int(end_id).to_bytes(4, "little")
-
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        ids = [ids + end for ids in library_encoder(tokenizer)(texts.to_pylist())]
-        bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), np.int32)))
-    return encoded(text)
-
-
 def ids_crc32(ids: Column) -> Column:
     """Unsigned CRC-32 of an array of ids as little-endian unsigned 32-bit numbers."""
     @F.arrow_udf("long")
@@ -90,24 +78,40 @@ def ids_crc32(ids: Column) -> Column:
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write each document's ids to ORC files in ascending ``doc_id`` order.
 
-    Columns are ``doc_id``, ``n_tokens`` and ``ids``. ORC run-length encodes the
+    Columns are ``doc_id``, ``before`` (ids of earlier documents in the same file),
+    ``n_tokens`` and ``ids``, which end in ``end_id``. ORC run-length encodes the
     integers, keeps minima and maxima of every 1,000 rows, and a Bloom filter of
-    ``doc_id``, so a reader of some documents skips most stripes. Rows without an
-    id come first; repeated ids stay together.
+    ``doc_id``, so a reader of some documents skips most stripes. NULL is an empty text.
+    Rows without an id come first; repeated ids stay together.
     """
-    rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (rows.select("doc_id", token_ids(F.col("text"), tokenizer, end_id).alias("ids"))
-     .select("doc_id", F.size("ids").alias("n_tokens"), "ids")
-     .write.option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", 1000).orc(path))
+    end = int(end_id).to_bytes(4, "little")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                ids = [x + end for x in library_encoder(tokenizer)(part["text"].to_pylist())]
+                bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids])))
+                yield pa.record_batch({
+                    "doc_id": part["doc_id"], "before": bounds[:-1] + before, "n_tokens": np.diff(bounds).astype(np.int32),
+                    "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(np.frombuffer(b"".join(ids), np.int32)))})
+                before += int(bounds[-1])
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (rows.mapInArrow(encoded, "doc_id long, before long, n_tokens int, ids array<int>")
+     .write.option("maxRecordsPerFile", 0)  # a partition is one file, which `before` relies on
+     .option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", 1000).orc(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The written documents with ``start``, the number of ids in all documents before each."""
-    files = "_metadata.file_path"
-    rows = spark.read.schema("doc_id long, n_tokens int, ids array<int>").orc(path)
-    totals = (rows.groupBy(F.col(files).alias("file")).agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
-              .select("file", (F.sum("total").over(Window.orderBy(F.col("first").asc_nulls_first(), "file")) - F.col("total")).alias("before")))
-    within = Window.partitionBy("file").orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.select("*", F.col(files).alias("file"), F.monotonically_increasing_id().alias("place")).join(totals, "file")
-            .select("doc_id", (F.col("before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).alias("start"),
-                    F.col("n_tokens").cast("long").alias("n_tokens"), "ids"))
+    """The written documents with ``start``, the number of ids in all documents before each.
+
+    Only the totals of files, one row for each, are sorted and broadcast; ids aren't shuffled.
+    """
+    rows = (spark.read.schema("doc_id long, before long, n_tokens int, ids array<int>").orc(path)
+            .withColumn("file", F.col("_metadata.file_path")))
+    files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
+    earlier = F.sum("total").over(Window.orderBy(F.col("first").asc_nulls_first(), "file")) - F.col("total")
+    return (rows.join(F.broadcast(files.select("file", earlier.alias("earlier"))), "file")
+            .select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), F.col("n_tokens").cast("long").alias("n_tokens"), "ids"))
