@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Classes of a classifier are few; more than this means the input is not a
-# classification result.
-MAX_CLASSES = 10000
-
 
 def confusion_counts(df: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
     """(label, prediction, n) for the pairs that occur."""
@@ -24,47 +20,33 @@ def confusion_counts(df: DataFrame, label: str, prediction: str = "prediction")
         .agg(F.count(F.lit(1)).alias("n"))
 
 
-def class_values(counts: DataFrame) -> list:
-    """Sorted union of the labels and predictions present."""
-    values = (counts.select(F.col("label").cast("double").alias("c"))
-              .union(counts.select(F.col("prediction").cast("double").alias("c")))
-              .where(F.col("c").isNotNull()).distinct().limit(MAX_CLASSES + 1).collect())
-    if len(values) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return sorted(r.c for r in values)
+def _by_class(counts: DataFrame) -> DataFrame:
+    """Per class: support, predicted, tp and ``cells``, the (prediction, n) of its rows."""
+    label, prediction, n = F.col("label").cast("double"), F.col("prediction").cast("double"), F.col("n")
+    none = F.lit(0).cast("bigint")
+    as_label = F.struct(label.alias("class_value"), n.alias("support"), none.alias("predicted"),
+                        F.when(label == prediction, n).otherwise(none).alias("tp"),
+                        F.struct(prediction.alias("prediction"), n.alias("n")).alias("cell"))
+    as_prediction = F.struct(prediction.alias("class_value"), none.alias("support"), n.alias("predicted"),
+                             none.alias("tp"), F.lit(None).cast("struct<prediction: double, n: bigint>").alias("cell"))
+    return (counts.select(F.inline(F.array(as_label, as_prediction))).where(F.col("class_value").isNotNull())
+            .groupBy("class_value").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "tp")],
+                                        F.collect_list("cell").alias("cells")))
 
 
-def class_grid(counts: DataFrame, classes: list) -> DataFrame:
+def class_grid(counts: DataFrame) -> DataFrame:
     """Counts for every ordered pair of classes, zero where a pair never occurs."""
-    spark = counts.sparkSession
-    grid = spark.createDataFrame([(float(a), float(b)) for a in classes for b in classes],
-                                 "label double, prediction double")
-    got = counts.select(F.col("label").cast("double").alias("label"),
-                        F.col("prediction").cast("double").alias("prediction"), "n")
-    return grid.join(F.broadcast(got) if len(classes) ** 2 < 1e6 else got,
-                     ["label", "prediction"], "left") \
-        .select("label", "prediction", F.coalesce("n", F.lit(0)).alias("n"))
+    classes = F.collect_list("class_value").over(Window.partitionBy())
+    grid = _by_class(counts).withColumn("classes", classes).select(
+        F.col("class_value").alias("label"), "cells", F.explode("classes").alias("prediction"))
+    here = F.filter("cells", lambda cell: cell["prediction"] == F.col("prediction"))
+    return grid.select("label", "prediction", F.aggregate(
+        here, F.lit(0).cast("bigint"), lambda total, cell: total + cell["n"]).alias("n"))
 
 
-def per_class(counts: DataFrame, classes: list | None = None) -> DataFrame:
+def per_class(counts: DataFrame) -> DataFrame:
     """(class_value, support, predicted, tp, precision, recall, f1, weight)."""
-    if classes is None:
-        classes = class_values(counts)
-    spark = counts.sparkSession
-    base = spark.createDataFrame([(float(c),) for c in classes], "class_value double")
-    got = counts.select(F.col("label").cast("double").alias("label"),
-                        F.col("prediction").cast("double").alias("prediction"), "n")
-    support = got.groupBy(F.col("label").alias("class_value")).agg(F.sum("n").alias("support"))
-    predicted = got.groupBy(F.col("prediction").alias("class_value")) \
-        .agg(F.sum("n").alias("predicted"))
-    tp = got.where(F.col("label") == F.col("prediction")) \
-        .groupBy(F.col("label").alias("class_value")).agg(F.sum("n").alias("tp"))
-    out = (base.join(support, "class_value", "left").join(predicted, "class_value", "left")
-           .join(tp, "class_value", "left")
-           .select("class_value",
-                   F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-                   F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
-                   F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp")))
+    out = _by_class(counts).drop("cells")
     out = out.withColumn("total", F.sum("support").over(Window.partitionBy()))
     precision = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
     recall = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
@@ -76,9 +58,9 @@ def per_class(counts: DataFrame, classes: list | None = None) -> DataFrame:
         "weight", F.when(F.col("total") > 0, F.col("support") / F.col("total")).otherwise(0.0))
 
 
-def summary(counts: DataFrame, classes: list | None = None) -> DataFrame:
+def summary(counts: DataFrame) -> DataFrame:
     """One row: n, accuracy, weighted_f1, weighted_precision, weighted_recall."""
-    pc = per_class(counts, classes)
+    pc = per_class(counts)
     return pc.agg(
         F.coalesce(F.sum("support"), F.lit(0)).cast("bigint").alias("n"),
         F.coalesce(F.try_divide(F.sum("tp"), F.sum("support")), F.lit(0.0)).alias("accuracy"),
@@ -94,9 +76,11 @@ def evaluate(df: DataFrame, label: str, prediction: str = "prediction") -> DataF
 
 
 def confusion_grid(counts: DataFrame, classes: list) -> DataFrame:
-    """One row per true class, one count column per predicted class."""
-    grid = class_grid(counts, classes)
-    wide = grid.groupBy("label").pivot("prediction", [float(c) for c in classes]).agg(F.sum("n"))
-    return wide.select(F.col("label").cast("int").alias("label"),
-                       *[F.coalesce(F.col(f"`{float(c)}`"), F.lit(0)).cast("bigint")
-                         .alias(f"pred_{int(c)}") for c in classes]).orderBy("label")
+    """One row per true class, one count column per predicted class, for the given classes."""
+    absent = counts.sparkSession.createDataFrame([(float(c), float(c), 0) for c in classes],
+                                                 "label double, prediction double, n bigint")
+    cells = counts.select(F.col("label").cast("double"), F.col("prediction").cast("double"), "n").union(absent)
+    label, prediction = F.col("label"), F.col("prediction")
+    return (cells.where(label.isin([float(c) for c in classes])).groupBy(label.cast("int").alias("label"))
+            .agg(*[F.sum(F.when(prediction == float(c), F.col("n")).otherwise(0)).alias(f"pred_{int(c)}")
+                   for c in classes]).orderBy("label"))

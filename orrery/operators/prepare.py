@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.values import fill_value, is_missing
+from ..session import shared_root
 from .profile import mean_values
 from .quantiles import lower_medians
 
@@ -95,6 +96,7 @@ def rank_within(df: DataFrame, group: list[str], order: list) -> DataFrame:
     keys = [F.col(g) for g in group] + list(order)
     ordered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                .withColumn("_id", F.monotonically_increasing_id()))
+    shared_root(df.sparkSession)
     ordered = ordered.checkpoint(eager=True)
     ordered = (ordered.withColumn("_pid", F.shiftright("_id", 33))
                .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))

@@ -3,10 +3,9 @@
 Exact order statistics use distributed selection instead of sorting a column
 in one task: a quantile sketch proposes a narrow value range around the wanted
 rank, exact counts confirm it, and the loop repeats on the shrinking range
-until few enough values remain to be gathered and sorted. Every round is one
-aggregate pass over the table for all columns at once; each round cuts the
-range by a factor of about ``accuracy / 4``, so a billion values need three
-or four passes.
+until a proposed value has the wanted rank. Every round is two aggregate passes
+over the table for all columns at once and leaves about one value in
+``SKETCH_ACCURACY / 2``, so a billion values need three rounds.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.values import present
 
-# Values per target gathered to the driver once the range is narrow.
-GATHER_LIMIT = 20000
 SKETCH_ACCURACY = 10000
 
 
@@ -28,22 +25,19 @@ SKETCH_ACCURACY = 10000
 class _Target:
     column: str
     rank: int          # 1-based rank among the column's present values
-    lo: float | None = None
-    lo_incl: bool = False
+    lo: float | None = None  # the range lies strictly between lo and hi
     hi: float | None = None
-    hi_incl: bool = True
     below: int = 0     # present values left of the range
     inside: int = 0    # present values inside the range
     answer: float | None = None
-    done: bool = False
 
 
 def _in_range(value: Column, t: _Target) -> Column:
     cond = value.isNotNull()
     if t.lo is not None:
-        cond = cond & ((value >= t.lo) if t.lo_incl else (value > t.lo))
+        cond = cond & (value > t.lo)
     if t.hi is not None:
-        cond = cond & ((value <= t.hi) if t.hi_incl else (value < t.hi))
+        cond = cond & (value < t.hi)
     return cond
 
 
@@ -64,61 +58,44 @@ def order_statistics(df: DataFrame, wanted: dict[str, list[int]],
         for k in ranks:
             if 1 <= k <= n:
                 targets.append(_Target(c, k, inside=n))
-    while True:
-        wide = [t for t in targets if not t.done and t.inside > GATHER_LIMIT]
-        if not wide:
-            break
-        _narrow(df, values, wide)
-    rest = [t for t in targets if not t.done]
-    if rest:
-        gathered = df.agg(*[F.sort_array(F.collect_list(
-            F.when(_in_range(values[t.column], t), values[t.column]))).alias(f"g{j}")
-            for j, t in enumerate(rest)]).first()
-        for j, t in enumerate(rest):
-            t.answer = gathered[f"g{j}"][t.rank - t.below - 1]
-            t.done = True
+    while open_targets := [t for t in targets if t.answer is None]:
+        _narrow(df, values, open_targets)
     return {(t.column, t.rank): t.answer for t in targets}
 
 
-def _narrow(df: DataFrame, values: dict[str, Column], wide: list[_Target]) -> None:
-    """One selection round: sketch a bracket around each rank, then count exactly."""
-    step = 2.0 / SKETCH_ACCURACY
-    fractions = []
-    aggs = []
-    for j, t in enumerate(wide):
-        f = (t.rank - t.below) / t.inside
-        pair = [max(0.0, f - step), min(1.0, f + step)]
-        fractions.append(pair)
-        v = values[t.column]
-        aggs.append(F.percentile_approx(F.when(_in_range(v, t), v), pair, SKETCH_ACCURACY)
-                    .alias(f"q{j}"))
-    bounds = df.agg(*aggs).first()
-    count_aggs = []
-    for j, t in enumerate(wide):
-        a, b = bounds[f"q{j}"]
-        v = values[t.column]
-        inside = _in_range(v, t)
-        count_aggs += [F.count(F.when(inside & (v < a), 1)).alias(f"lta{j}"),
-                       F.count(F.when(inside & (v <= a), 1)).alias(f"lea{j}"),
-                       F.count(F.when(inside & (v < b), 1)).alias(f"ltb{j}"),
-                       F.count(F.when(inside & (v <= b), 1)).alias(f"leb{j}")]
-    got = df.agg(*count_aggs).first()
-    for j, t in enumerate(wide):
-        a, b = bounds[f"q{j}"]
-        r = t.rank - t.below
-        lta, lea, ltb, leb = (got[f"lta{j}"], got[f"lea{j}"], got[f"ltb{j}"], got[f"leb{j}"])
-        if lta < r <= lea:
-            t.answer, t.done = a, True
-        elif ltb < r <= leb:
-            t.answer, t.done = b, True
-        elif r <= lta:
-            t.hi, t.hi_incl, t.inside = a, False, lta
-        elif r <= ltb:
-            t.lo, t.lo_incl, t.hi, t.hi_incl = a, False, b, False
-            t.below, t.inside = t.below + lea, ltb - lea
-        else:
-            t.lo, t.lo_incl = b, False
-            t.below, t.inside = t.below + leb, t.inside - leb
+def _narrow(df: DataFrame, values: dict[str, Column], targets: list[_Target]) -> None:
+    """One selection round: sketch values near each rank, then count exactly around them.
+
+    Targets that still share a range share its sketch. Every sketched value leaves
+    the range or is the answer, so each round makes progress.
+    """
+    ranges: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        ranges.setdefault((t.column, t.lo, t.hi), []).append(t)
+    inside = [F.when(_in_range(values[ts[0].column], ts[0]), values[ts[0].column]) for ts in ranges.values()]
+    sketches = []
+    for i, (value, ts) in enumerate(zip(inside, ranges.values())):
+        n = ts[0].inside
+        error = n // SKETCH_ACCURACY  # ranks the sketch may be off by
+        ranks = sorted({min(max(t.rank - t.below + d, 1), n) for t in ts for d in (-error, 0, error)})
+        sketches.append(F.percentile_approx(value, [(r - 0.5) / n for r in ranks], SKETCH_ACCURACY).alias(f"q{i}"))
+    points = [sorted(set(found)) for found in df.agg(*sketches).first()]
+    got = iter(df.agg(*[F.count(F.when(test, 1)).alias(f"n{i}_{j}_{k}")
+                        for i, (value, near) in enumerate(zip(inside, points))
+                        for j, p in enumerate(near) for k, test in enumerate((value < p, value <= p))]).first())
+    for near, ts in zip(points, ranges.values()):
+        counted = [(p, next(got), next(got)) for p in near]
+        for t in ts:
+            rank, lower, upper = t.rank - t.below, 0, t.inside
+            for p, less, up_to in counted:
+                if rank <= less:
+                    t.hi, upper = p, less
+                    break
+                if rank <= up_to:
+                    t.answer = p
+                    break
+                t.lo, lower = p, up_to
+            t.below, t.inside = t.below + lower, upper - lower
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:

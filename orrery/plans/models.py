@@ -55,7 +55,7 @@ def load_habitability_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
 
 def train_habitability_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = train_and_save(spark, sf_dir)
-    _, _, test = _split_catalog(spark, sf_dir)
+    _, test = models.split(read_catalog(spark, sf_dir))
     return PipelineModel.load(path).transform(test).select(
         NAME, LABEL, F.col("prediction").cast("double").alias("prediction"))
 
@@ -65,8 +65,9 @@ def _prepared_split(spark: SparkSession, sf_dir: str):
     prep = models.fit_preparation(train)
     assemble = prep.model()
     prepared_train = assemble.transform(train).select(NAME, LABEL, "features").persist()
-    prepared_test = assemble.transform(test).select(NAME, LABEL, "features")
+    prepared_train.count()  # computed while its source is still cached
     train.unpersist()
+    prepared_test = assemble.transform(test).select(NAME, LABEL, "features")
     return prepared_train, prepared_test
 
 
@@ -94,7 +95,6 @@ def train_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     prepared_train, prepared_test = _prepared_split(spark, sf_dir)
-    prepared_train.count()
     test = prepared_test.persist()
     rows = []
     for name, estimator in [("random_forest", models.forest()),

@@ -66,7 +66,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def keyed_dir(spark: SparkSession, kind: str, *parts: str) -> str:
     """A stable folder for an artifact derived from given inputs (a model)."""
-    digest = hashlib.sha1("\x1f".join(os.path.abspath(p) if "/" in p else p
+    digest = hashlib.sha1("\x1f".join(os.path.abspath(p) if "/" in p and ":/" not in p else p
                                       for p in parts).encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/orrery/{kind}/{digest}"
 

@@ -24,7 +24,7 @@ def test_predicted_only_class_is_kept(spark):
     df = spark.createDataFrame([(0, 0), (0, 0), (2, 0), (0, 1), (1, 1)],
                                "prediction int, label int")
     counts = metrics.confusion_counts(df, "label")
-    grid = metrics.class_grid(counts, metrics.class_values(counts)).collect()
+    grid = metrics.class_grid(counts).collect()
     assert len(grid) == 9
     assert sum(r.n for r in grid) == 5
     per = {r.class_value: r for r in metrics.per_class(counts).collect()}
@@ -57,8 +57,8 @@ def test_lower_median_and_interpolated_quartiles(spark):
     assert q == [pytest.approx(1.75), pytest.approx(5.5)]
 
 
-def test_exact_quantiles_match_sorting_beyond_gather_limit(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "GATHER_LIMIT", 50)
+def test_exact_quantiles_match_sorting_over_several_rounds(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 20)
     values = [((i * 7919) % 1013) / 10.0 for i in range(3000)] + [float("nan")] * 5
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
     clean = sorted(v for v in values if not math.isnan(v))
@@ -72,7 +72,7 @@ def test_exact_quantiles_match_sorting_beyond_gather_limit(spark, monkeypatch):
 
 
 def test_duplicate_heavy_column_selection(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "GATHER_LIMIT", 10)
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 10)
     df = spark.createDataFrame([(5.0,)] * 400 + [(1.0,)] * 3 + [(9.0,)] * 3, "v double")
     got = quantiles.order_statistics(df, {"v": [1, 4, 200, 404, 406]})
     assert [got[("v", k)] for k in (1, 4, 200, 404, 406)] == [1.0, 5.0, 5.0, 9.0, 9.0]
