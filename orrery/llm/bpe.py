@@ -126,4 +126,5 @@ def decode(ids: Column, ranks: str) -> Column:
                 out += merges(ranks).decode(rows)
                 rows, total = [], 0
         return pa.array(out + merges(ranks).decode(rows), pa.binary())
-    return decoded(ids)
+    # With an expression in between, Spark computes encoded ids once, not again inside the decoder.
+    return decoded(F.coalesce(ids, F.array().cast("array<int>")))
