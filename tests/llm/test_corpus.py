@@ -146,6 +146,19 @@ def test_personal_data(spark):
     assert masked[0].t.endswith("phone [phone] or 12 of 40") and masked[1].t is None and masked[2].t == ""
 
 
+def test_personal_data_without_digits_and_beside_patterns():
+    """All addresses, numbers and passwords here are made up."""
+    def found(text):
+        return [(text[a:b], private.KINDS[k]) for a, k, b, _ in private.find_spans([text])[0]]
+
+    assert found("Please write to susan at gmail dot com today") == [("susan at gmail dot com", "email")]
+    assert found("ask\nb.lee (at) example.org about it\n") == [("b.lee (at) example.org", "email")]
+    assert found('then password = "swordfish" was set') == [('"swordfish"', "secret")]
+    assert found("call +1 (212) 555-0109, (030) 555-0188 today") == [("+1 (212) 555-0109", "phone"), ("(030) 555-0188", "phone")]
+    assert found("mail x.y@example.org jo@localhost now") == [("x.y@example.org", "email"), ("jo@localhost", "email")]
+    assert found("We met at the station. Your password is wrong, and the dot at the end is missing.") == []
+
+
 def _vocabulary(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
