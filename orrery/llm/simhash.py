@@ -77,6 +77,17 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def _with_first(prints: DataFrame, name: Column, max_bits: int) -> DataFrame:
+    """Add ``component_id``, the smallest name in the near-duplicate group of each row's fingerprint."""
+    firsts = prints.groupBy("fingerprint").agg(F.min(name).alias("first"))
+    linked = components(link_fingerprints(prints, max_bits))
+    groups = firsts.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = groups.join(names, "component").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The fingerprint and near-duplicate group of every document.
 
@@ -87,11 +98,19 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
     """
     shared_root(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint(F.col("text"), words_per_shingle).alias("fingerprint")).checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    linked = components(link_fingerprints(prints, max_bits))
-    groups = firsts.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    return _with_first(prints, F.col("doc_id"), max_bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """Keep one document of each near-duplicate group: the one with the smallest id, or any one if none has an id.
+
+    A row is known by its id and text together, so ids may be absent or stand on
+    several texts. Rows that agree in both stay or go together.
+    """
+    shared_root(docs.sparkSession)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    prints = docs.select(row.alias("row"), fingerprint(F.col("text"), words_per_shingle).alias("fingerprint")).checkpoint()
+    others = _with_first(prints, F.col("row"), max_bits).where(~F.col("row").eqNullSafe(F.col("component_id"))).select(
+        F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_digest"))
+    return docs.join(others, (row["digest"] == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")

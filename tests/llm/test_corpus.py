@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orrery.llm import bpe, exact, language, packing, phrases, private, repeats, simhash, tokens, toxicity
 from orrery.llm.linking import components
 from orrery.llm.suffixes import suffix_array
@@ -79,6 +80,16 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    """An id that stands on two texts, and rows without an id."""
+    long, other = _prose(1, 3000), _prose(2, 3000)
+    rows = [(1, long), (2, long + " end"), (2, "a text of its own"), (None, long + " fin"), (None, other), (None, other + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 3 and {(1, long), (2, "a text of its own")} < set(kept)
+    assert any(i is None and t.startswith(other) for i, t in kept)
+
+
 def test_phrase_fingerprints(docs):
     pair = docs.select("doc_id", "text", phrases.fingerprints(F.col("text"), F.concat("text", F.lit(" and more"))).alias("p"))
     rows = pair.select("*", phrases.likeness("p.text", "p.revised").alias("near")).collect()
