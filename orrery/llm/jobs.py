@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir, table_path
-from . import bpe, exact, language, packing, private, repeats, simhash, tokens, toxicity
+from . import bpe, exact, language, lexical, mixing, packing, private, repeats, simhash, tokens, toxicity, whitening
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,3 +104,31 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
     return kept.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whiten all embeddings on their 8 leading components: one row for each embedding and component.
+
+    Entries count in steps of 1/1024. Embeddings that are NULL or hold a NULL, NaN or infinite
+    entry are left out. ``deviation`` is NULL where it exceeds a long, which takes millions of rows.
+    """
+    rows = spark.read.parquet(table_path(sf_dir, "embeddings"))
+    finite = ~F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    white = whitening.whiten(rows.where(finite).select("vec_id", steps.alias("x")), "x", wanted=8)
+    return (white.select("*", F.posexplode("whitened").alias("place", "coordinate"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+                    F.col("coordinate").alias("whitened"), F.get("explained", F.col("place")).alias("explained"), "identity_error"))
+
+
+def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mix all documents, sources weighing 1, 2, 3, 1, ... in order of name; returns what the mix takes of each document."""
+    docs = _documents(spark, sf_dir).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = _documents(spark, sf_dir).select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+    return mixing.mix(docs, weights, most=3).documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def search_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match the terms of each benchmark item best."""
+    return lexical.search(_documents(spark, sf_dir), spark.read.parquet(table_path(sf_dir, "benchmark")), limit=50)
