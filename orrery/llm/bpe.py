@@ -3,8 +3,9 @@
 Every task keeps an in-process DuckDB with the merge table. A word is a row for
 each token with its position. Each step of a recursive query joins neighbouring
 tokens with the merge table and contracts the leftmost pair of lowest rank in
-every word, until no word has a pair left. Decoding joins ids with their bytes
-and concatenates them in order. Words seen before in a worker aren't encoded again.
+every word, together with its other copies there, until no word has a pair left.
+Decoding joins ids with their bytes and concatenates them in order. Pieces of text
+seen before in a worker aren't encoded again.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .tokens import ChunkEncoder
+from .tokens import PieceEncoder
 
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Copies of a pair overlap only in runs of one token, of which every other pair is contracted.
 MERGE_SQL = """
 WITH RECURSIVE step AS (
     SELECT word, place, token, false AS settled FROM symbols
@@ -30,13 +32,25 @@ WITH RECURSIVE step AS (
     (WITH pairs AS (
         SELECT word, place, token, lead(token) OVER w AS next_token, lead(place) OVER w AS next_place
         FROM step WHERE NOT settled WINDOW w AS (PARTITION BY word ORDER BY place)
+    ), known AS (
+        SELECT word, place, next_place, merged, left_token = right_token AS double
+        FROM pairs JOIN merges ON token = left_token AND next_token = right_token
     ), best AS (
-        SELECT word, min(merged::BIGINT * 4294967296 + place) AS best,
-               arg_min(next_place, merged::BIGINT * 4294967296 + place) AS absorbed
-        FROM pairs JOIN merges ON token = left_token AND next_token = right_token GROUP BY word
+        SELECT word, min(merged) AS merged FROM known GROUP BY word
+    ), copies AS (
+        SELECT known.* FROM known JOIN best USING (word, merged)
+    ), runs AS (
+        SELECT *, count(*) FILTER (begins) OVER (PARTITION BY word ORDER BY place) AS run FROM (
+            SELECT *, lag(next_place) OVER (PARTITION BY word ORDER BY place) IS DISTINCT FROM place AS begins FROM copies WHERE double)
+    ), contracted AS (
+        SELECT word, place, next_place, merged FROM copies WHERE NOT double
+        UNION ALL
+        SELECT word, place, next_place, merged FROM runs
+        QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY place) % 2 = 1
     )
-    SELECT word, place, CASE WHEN place = best % 4294967296 THEN (best // 4294967296)::INTEGER ELSE token END, best IS NULL
-    FROM pairs LEFT JOIN best USING (word) WHERE place IS DISTINCT FROM absorbed)
+    SELECT word, place, coalesce(contracted.merged, token), best.merged IS NULL
+    FROM pairs LEFT JOIN best USING (word) LEFT JOIN contracted USING (word, place)
+    WHERE (word, place) NOT IN (SELECT (word, next_place) FROM contracted))
 )
 SELECT word, list(token ORDER BY place) AS tokens FROM step WHERE settled GROUP BY word ORDER BY word
 """
@@ -65,28 +79,31 @@ class Merges:
             self.db.execute(f"CREATE TABLE {name} AS FROM given")
         self.letters = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.word = regex.compile(WORD)
-        self.encode = ChunkEncoder(self._chunks)
-        self.known: dict[str, bytes] = {}
+        # No token spans two bytes that stand side by side in none: words are cut there.
+        self.joined = np.zeros(1 << 16, bool)
+        for token in self.ranks:
+            self.joined[[a << 8 | b for a, b in zip(token, token[1:], strict=False)]] = True
+        self.encode = PieceEncoder(self._pieces)
 
     def _words(self, words: list[str]) -> list[bytes]:
         raw = [w.encode("utf-8") for w in words]
-        length = np.array([len(w) for w in raw])
-        number = np.repeat(np.arange(len(raw), dtype=np.int32), length)
-        place = (np.arange(len(number)) - np.repeat(np.cumsum(length) - length, length)).astype(np.int32)
-        self.db.register("symbols", pa.table({"word": number, "place": place, "token": self.letters[np.frombuffer(b"".join(raw), np.uint8)]}))
+        first = np.cumsum([0] + [len(w) for w in raw])
+        symbols = np.frombuffer(b"".join(raw), np.uint8)
+        begins = np.append(True, ~self.joined[symbols[:-1].astype(np.int32) << 8 | symbols[1:]])
+        begins[first[:-1]] = True
+        part = np.cumsum(begins, dtype=np.int32) - 1
+        self.db.register("symbols", pa.table({"word": part, "place": np.arange(len(part), dtype=np.int32), "token": self.letters[symbols]}))
         tokens = self.db.sql(MERGE_SQL).to_arrow_table()["tokens"].combine_chunks()
-        ids, bounds = np.asarray(tokens.values, "<u4"), tokens.offsets.to_numpy()
+        ids, bounds = np.asarray(tokens.values, "<u4"), tokens.offsets.to_numpy()[np.append(part[first[:-1]], part[-1] + 1)]
         return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
 
-    def _chunks(self, chunks: list[str]) -> list[bytes]:
-        split = [self.word.findall(chunk) for chunk in chunks]
-        new = list({w for words in split for w in words}.difference(self.known))
-        for i in range(0, len(new), 50_000):
-            self.known.update(zip(new[i:i + 50_000], self._words(new[i:i + 50_000]), strict=True))
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        if len(self.known) > 500_000:
-            self.known.clear()
-        return out
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        split = [self.word.findall(piece) for piece in pieces]
+        words = list({w for found in split for w in found})
+        known = {}
+        for i in range(0, len(words), 50_000):
+            known.update(zip(words[i:i + 50_000], self._words(words[i:i + 50_000]), strict=True))
+        return [b"".join(map(known.__getitem__, found)) for found in split]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         length = np.array([len(t) for t in texts], np.int64)
@@ -108,9 +125,8 @@ def encode(text: Column, ranks: str) -> Column:
     """A text's token ids, as an array; NULL and empty texts have none. ``ranks`` is a rank file's path."""
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = merges(ranks).encode(texts.to_pylist())
-        bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        ids, bounds = merges(ranks).encode(texts)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids.view(np.int32)))
     return encoded(text)
 
 

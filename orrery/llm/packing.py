@@ -4,8 +4,10 @@ Pieces of documents are dealt into cells of a few thousand. Several islands
 evolve packings of a cell: a crossover injects whole well-filled sequences of
 one packing into another, removes the sequences that now hold a piece twice, and
 puts displaced pieces where they fit best. Islands then hand their best packing
-to a neighbour, evolve again, and the best of a cell is kept. Only lengths
-travel; token ids are joined to their places at the end.
+to a neighbour, evolve again, and the best of a cell is kept. The emptiest
+sequences of all cells are opened again and their pieces dealt into new cells,
+until one cell holds what is left. Only lengths travel; token ids are joined to
+their places at the end.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from ..session import shared_root
 from .tokens import token_bytes
 
-CELL, ISLANDS, CHILDREN = 4000, 2, 4
+CELL, ISLANDS, CHILDREN = 16_000, 4, 30
+REOPENED = 16  # one of so many sequences of a cell is packed again with those of others
 
 
 def cut(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) -> DataFrame:
@@ -46,15 +49,19 @@ def _filled(group: list[int], length: list[int]) -> int:
     return sum(map(length.__getitem__, group))
 
 
-def best_fit(items: list[int], length: list[int], bins: list[list[int]], size: int) -> list[list[int]]:
-    """Add items, longest first, each to the fullest sequence that still has room."""
+def best_fit(items: list[int], length: list[int], bins: list[list[int]], size: int, draw: random.Random | None = None) -> list[list[int]]:
+    """Add items, longest first, each to the fullest sequence that still has room.
+
+    With ``draw``, items of similar length change places at random, which leads to other packings.
+    """
+    rank = length if draw is None else {i: length[i] * draw.uniform(1, 1.05) for i in items}
     by_room: list[list[list[int]]] = [[] for _ in range(size + 1)]
     rooms = 0  # bit r is set if some sequence has room for exactly r more ids
     for group in bins:
         room = size - _filled(group, length)
         by_room[room].append(group)
         rooms |= 1 << room
-    for i in sorted(items, key=length.__getitem__, reverse=True):
+    for i in sorted(items, key=rank.__getitem__, reverse=True):
         fitting = rooms >> length[i]
         if fitting:
             room = length[i] + (fitting & -fitting).bit_length() - 1
@@ -85,11 +92,10 @@ def crossover(a: list[list[int]], b: list[list[int]], length: list[int], size: i
             kept.append(list(group))
         else:
             displaced += [i for i in group if i not in inside]
-    # The emptiest sequences are dissolved too, so that their pieces can fill others.
-    kept.sort(key=lambda group: _filled(group, length))
-    few = max(1, len(kept) // 50)
-    displaced += [i for group in kept[:few] for i in group]
-    return best_fit(displaced, length, kept[few:], size)
+    # Sequences with room are dissolved too, so that their pieces can fill others.
+    filled = [group for group in kept if _filled(group, length) == size]
+    displaced += [i for group in kept if _filled(group, length) < size for i in group]
+    return best_fit(displaced, length, filled, size, draw)
 
 
 def evolve(length: list[int], packings: list[list[list[int]]], size: int, seed: int, children: int = CHILDREN) -> list[list[int]]:
@@ -121,39 +127,52 @@ def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
     """
     shared_root(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").withColumn("_item", F.monotonically_increasing_id()).checkpoint()
-    partial = rows.where(F.col("length") < size).select(F.col("_item").alias("item"), F.col("length").cast("int"))
-    cells = max(1, -(-partial.count() // CELL))
+    loose = rows.where(F.col("length") < size).select(F.col("_item").alias("item"), F.col("length").cast("int"))
+    placed, level, cells = None, 0, 2
+    while cells > 1:
+        cells = max(1, -(-loose.count() // CELL))
+        packed = _pack_cells(loose, cells, size, level).checkpoint()
+        closed = packed.where("NOT reopened").select(F.col("item").alias("_item"), "sequence_id", "offset")
+        placed = closed if placed is None else placed.union(closed)
+        loose = packed.where("reopened").select("item", "length")
+        level += 1
+    return rows.join(placed, "_item", "left").withColumns({
+        "sequence_id": F.coalesce("sequence_id", -1 - F.col("_item")), "offset": F.coalesce("offset", F.lit(0))}).drop("_item")
+
+
+def _pack_cells(items: DataFrame, cells: int, size: int, level: int) -> DataFrame:
+    """Pack items (``item``, ``length``) in cells; of several cells, the emptiest sequences are marked ``reopened``."""
     state = "cell int, island int, item long, length int, packing int, bin int"
 
-    def island(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        """One packing of a cell, evolved from those that the island holds and has received."""
+    def evolved(group: pd.DataFrame, seed: int) -> pd.DataFrame:
+        """The best packing evolved from all that a group holds."""
         items = group.drop_duplicates("item").sort_values(["length", "item"], ascending=False).reset_index(drop=True)
         held: dict[int, dict[int, list[int]]] = {}
         for number, bin_, i in zip(group["packing"].tolist(), group["bin"].tolist(), pd.Index(items["item"]).get_indexer(group["item"]).tolist(), strict=True):
             if number >= 0:
                 held.setdefault(number, {}).setdefault(bin_, []).append(i)
-        packings = [list(bins.values()) for bins in held.values()]
-        best = evolve(items["length"].tolist(), packings, size, seed=1000 * int(key[0]) + int(key[-1]))
+        best = evolve(items["length"].tolist(), [list(bins.values()) for bins in held.values()], size, seed)
         at = {i: n for n, bin_ in enumerate(best) for i in bin_}
-        return items.assign(cell=int(key[0]), island=int(key[-1]) if len(key) > 1 else 0, packing=0,
-                            bin=[at[i] for i in items.index])[["cell", "island", "item", "length", "packing", "bin"]]
+        return items.assign(packing=0, bin=[at[i] for i in items.index])
 
-    dealt = partial.select(F.pmod(F.xxhash64("item"), F.lit(cells)).cast("int").alias("cell"),
-                           F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"), "item", "length",
-                           F.lit(-1).alias("packing"), F.lit(0).alias("bin"))
+    def island(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        cell, number = map(int, key)
+        return evolved(group, 1000 * cell + number).assign(cell=cell, island=number)[["cell", "island", "item", "length", "packing", "bin"]]
+
+    def places(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        best = evolved(group.assign(packing=group["island"]), 1000 * int(key[0]) + 999).sort_values(["bin", "item"])
+        filled = best.groupby("bin")["length"].sum().sort_values(kind="stable")
+        few = -(-len(filled) // REOPENED) if cells > 1 else 0
+        return pd.DataFrame({"item": best["item"], "length": best["length"], "sequence_id": (level << 50) + (int(key[0]) << 16) + best["bin"],
+                             "offset": best.groupby("bin")["length"].cumsum() - best["length"], "reopened": best["bin"].isin(filled.index[:few])})
+
+    dealt = items.select(F.pmod(F.xxhash64("item", F.lit(level)), F.lit(cells)).cast("int").alias("cell"),
+                         F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"), "item", "length",
+                         F.lit(-1).alias("packing"), F.lit(0).alias("bin"))
     settled = dealt.groupBy("cell", "island").applyInPandas(island, state)
     migrated = settled.select("cell", F.explode(F.array(
         F.struct("island", F.lit(0).alias("packing")),
         F.struct(F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.lit(1).alias("packing")))).alias("to"),
         "item", "length", "bin").select("cell", "to.island", "item", "length", "to.packing", "bin")
-    evolved = migrated.groupBy("cell", "island").applyInPandas(island, state)
-    best = evolved.withColumn("packing", F.col("island")).groupBy("cell").applyInPandas(island, state)
-
-    def places(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["bin", "item"])
-        return pd.DataFrame({"_item": group["item"], "sequence_id": group["cell"].astype("int64") * 2**32 + group["bin"],
-                             "offset": group.groupby("bin")["length"].cumsum() - group["length"]})
-
-    placed = best.groupBy("cell").applyInPandas(places, "_item long, sequence_id long, offset long")
-    return rows.join(placed, "_item", "left").withColumns({
-        "sequence_id": F.coalesce("sequence_id", -1 - F.col("_item")), "offset": F.coalesce("offset", F.lit(0))}).drop("_item")
+    return migrated.groupBy("cell", "island").applyInPandas(island, state).groupBy("cell").applyInPandas(
+        places, "item long, length int, sequence_id long, offset long, reopened boolean")

@@ -1,68 +1,97 @@
 """Token ids of whole texts, and files that hold them.
 
-Tokenizers with a pre-tokenization pattern never join characters across the gap
-between a word and the white space after it. Texts are cut there, each new chunk
-is encoded once in the life of a worker, and the ids of a text are those of its
-chunks in order.
+Tokenizers with a pre-tokenization pattern never join characters across some gaps:
+before the white space that precedes a word, and between an ASCII letter and the
+punctuation after it. Texts are cut there, each new piece is encoded once in the life
+of a worker, and the ids of a text are those of its pieces in order.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .texts import slices
-
-# White space, then everything up to the next. The separators 1C to 1F count as
-# white space in Python but not in the tokenizers' patterns.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+\Z")
-
-
-class ChunkEncoder:
-    """Little-endian 32-bit ids of texts; at most ``limit`` chunks are remembered between batches."""
-
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_000_000) -> None:
-        self.encode, self.limit, self.known = encode, limit, {}
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        out = []
-        for part in slices([t or "" for t in texts]):
-            chunks = [CHUNK.findall(text) for text in part]
-            if new := list(set(chain.from_iterable(chunks)).difference(self.known)):
-                self.known.update(zip(new, self.encode(new), strict=True))
-            out += [b"".join(map(self.known.__getitem__, found)) for found in chunks]
-            if len(self.known) > self.limit:
-                self.known.clear()
-        return out
+BEFORE_WORD = r"\s[!-~\p{L}]"
+AFTER_LETTER = r"([A-Za-z])([!-&(-/:-@\[-`{-~])"  # an apostrophe can belong to the letters
+SLICE_BYTES = 4_000_000
+
+
+def pieces(texts: pa.Array) -> pa.ListArray:
+    """The pieces of each text, which make it up in order."""
+    # A character that no text holds marks the cuts.
+    mark = next(m for m in map(chr, (1, *range(0xE000, 0x110000))) if not pc.any(pc.match_substring(texts, m)).as_py())
+    marked = pc.replace_substring_regex(texts, pattern=BEFORE_WORD, replacement=mark + r"\0")
+    return pc.split_pattern(pc.replace_substring_regex(marked, pattern=AFTER_LETTER, replacement=r"\1" + mark + r"\2"), pattern=mark)
+
+
+class PieceEncoder:
+    """Token ids of texts by an encoder of pieces, whose results are remembered up to ``limit`` bytes."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 150_000_000) -> None:
+        self.encode, self.limit, self.known, self.size = encode, limit, {}, 0
+
+    def _slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = pieces(texts)
+        coded = found.flatten().dictionary_encode()
+        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        if self.size > self.limit:
+            self.known.clear()
+            self.size = 0
+        if new := [piece for piece in distinct if piece not in self.known]:
+            self.known.update(zip(new, ids := self.encode(new), strict=True))
+            self.size += sum(map(len, ids)) + 2 * sum(map(len, new)) + 200 * len(new)  # 200: the objects' own bytes
+        ids = [self.known[piece] for piece in distinct]
+        length = np.array([len(i) // 4 for i in ids], np.int64)
+        first = np.cumsum(length) - length
+        ends = np.append(0, np.cumsum(length[codes]))
+        place = np.repeat(first[codes] - ends[:-1], length[codes]) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(ids), "<u4")[place], ends[found.offsets.to_numpy() - found.offsets[0].as_py()]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in order, and the place where each text begins, then the end. NULL is empty."""
+        texts = texts.fill_null("")
+        total = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        ids, bounds, first = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)], 0
+        while first < len(texts):
+            before = total[first - 1] if first else 0
+            stop = max(first + 1, int(np.searchsorted(total, before + SLICE_BYTES, "right")))
+            part, ends = self._slice(texts.slice(first, stop - first))
+            ids.append(part)
+            bounds.append(ends[1:] + bounds[-1][-1])
+            first = stop
+        return np.concatenate(ids), np.concatenate(bounds)
 
 
 @cache
-def library_encoder(path: str) -> ChunkEncoder:
+def library_encoder(path: str) -> PieceEncoder:
     """An encoder for a file of the tokenizers library; special tokens' strings are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(lambda chunks: [np.array(e.ids, "<u4").tobytes() for e in
-                                        tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    return PieceEncoder(lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+
+
+def ended(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """As an encoder's result, with ``end_id`` after the ids of each text."""
+    ids, bounds = library_encoder(tokenizer)(texts)
+    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 def token_bytes(text: Column, tokenizer: str, end_id: int) -> Column:
     """A text's token ids and then ``end_id``, as little-endian unsigned 32-bit numbers; NULL is an empty text."""
-    end = int(end_id).to_bytes(4, "little")
-
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in library_encoder(tokenizer)(texts.to_pylist())], pa.binary())
+        ids, bounds = ended(texts, tokenizer, end_id)
+        return pa.array([ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
     return encoded(text)
 
 
@@ -84,18 +113,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     ``doc_id``, so a reader of some documents skips most stripes. NULL is an empty text.
     Rows without an id come first; repeated ids stay together.
     """
-    end = int(end_id).to_bytes(4, "little")
-
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                ids = [x + end for x in library_encoder(tokenizer)(part["text"].to_pylist())]
-                bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids])))
+                ids, bounds = ended(part["text"], tokenizer, end_id)
                 yield pa.record_batch({
                     "doc_id": part["doc_id"], "before": bounds[:-1] + before, "n_tokens": np.diff(bounds).astype(np.int32),
-                    "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(np.frombuffer(b"".join(ids), np.int32)))})
+                    "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids.view(np.int32)))})
                 before += int(bounds[-1])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

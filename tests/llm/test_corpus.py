@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,33 @@ def test_bpe_round_trip(docs, texts):
         assert r.ids == coder.encode_ordinary(r.text or "") and bytes(r.back).decode() == (r.text or "")
 
 
+def test_encoders_match_their_libraries():
+    """Gaps of every kind in made-up texts, and words of 100,000 letters."""
+    import tiktoken
+    from tokenizers import Tokenizer
+    draw = random.Random(1)
+    signs = "ab Z.,'\n\t\r  é́ßİ漢  \x1c\x85\x01!?3½²’\"()-_~`🙂‍́'s't"
+    made = ["".join(draw.choice(signs) for _ in range(draw.randrange(60))) for _ in range(3000)] + ["", None, " \n\n\n  x", "aaa aaaa aaaaa"]
+    long = ["a" * 100_000, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)), "ACGT" * 25_000]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer = Tokenizer.from_file(_vocabulary(name))
+        ids, bounds = tokens.library_encoder(_vocabulary(name))(pa.array(made))
+        for text, a, b in zip(made, bounds, bounds[1:], strict=False):
+            assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+    merges = bpe.merges(_vocabulary("byte_bpe_50k.tiktoken"))
+    coder = tiktoken.Encoding("own", pat_str=bpe.WORD, mergeable_ranks=merges.ranks, special_tokens={})
+    ids, bounds = merges.encode(pa.array(made + long))
+    for text, a, b in zip(made + long, bounds, bounds[1:], strict=False):
+        assert ids[a:b].tolist() == coder.encode_ordinary(text or "")
+
+
+def test_encoders_forget_when_full():
+    encoder = tokens.PieceEncoder(lambda new: [np.array([len(p)], "<u4").tobytes() for p in new], limit=1000)
+    for i in range(50):
+        ids, _ = encoder(pa.array([f"{i} ab", None, f"c{i}"]))
+        assert ids.sum() == len(f"{i} abc{i}") and len(encoder.known) <= 8
+
+
 def test_token_files(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(_vocabulary("word_bpe_49k.json"))
@@ -209,3 +237,16 @@ def test_packing(docs, empty):
         assert [o for o, _ in sorted(found)] == ends[:-1] and ends[-1] <= 64
     assert len(places) <= -(-sum(r.length for r in rows) // 64) + 2
     assert packing.pack(packing.cut(empty, _vocabulary("byte_bpe_50k.json"))).count() == 0
+
+
+def test_packing_needs_no_more_sequences_than_plain_best_fit(spark, monkeypatch):
+    """Several cells, whose leftovers are packed together."""
+    monkeypatch.setattr(packing, "CELL", 300)
+    draw = random.Random(4)
+    length = [min(100, 1 + int(draw.expovariate(1 / 35))) for _ in range(2000)]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(length)), "doc_id long, length long"), size=100).collect()
+    filled = {}
+    for r in rows:
+        filled[r.sequence_id] = filled.get(r.sequence_id, 0) + r.length
+    plain = packing.best_fit(list(range(2000)), length, [], 100)
+    assert len(rows) == 2000 and max(filled.values()) <= 100 and len(filled) <= len(plain)
