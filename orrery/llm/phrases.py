@@ -79,9 +79,10 @@ def fingerprints(text: Column, revised: Column | None = None) -> Column:
         for old, new in zip(texts, revisions, strict=True):
             old, new = old.as_py() or "", new.as_py()
             ends = phrase_ends(old)
+            complete = ends[:-1]  # the text's end may have cut its last phrase short
             out[0].append(show(old, ends))
             out[1].append(None if new is None else out[0][-1] if new == old else show(
-                new, phrase_ends(new, ends[:bisect_right(ends, _common_prefix(old, new))])))
+                new, phrase_ends(new, complete[:bisect_right(complete, _common_prefix(old, new))])))
         return pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in out], ["text", "revised"])
     return parsed(text, F.lit(None).cast("string") if revised is None else revised)
 

@@ -29,7 +29,7 @@ USER, USER_DOT, AT, HOST, HOST_DOT, END = range(6, 12)
 _KIND_OF = (-1, 0, 1, 2, 3, 4, *[0] * 6)
 _AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LINE = re.compile(r"[^\n]+")
@@ -333,7 +333,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             if start < at:
                 found.append((start, 0, last := m.end()))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(d := re.sub(r"[ -]", "", m[0])) <= 19 and _luhn(d):

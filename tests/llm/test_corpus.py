@@ -104,6 +104,14 @@ def test_phrase_fingerprints(docs):
     assert phrases.phrase_ends(text + "xyz", ends[:100]) == phrases.phrase_ends(text + "xyz")
 
 
+def test_fingerprints_of_revisions(spark):
+    """A revised text has the fingerprint that it has on its own, also where it only goes on."""
+    pairs = [("aa", "aab"), (_prose(5, 200), _prose(5, 200) + "s"), (_prose(5, 200), _prose(5, 150)), ("", "ab"), ("ab", ""), ("abab", "abba")]
+    rows = spark.createDataFrame(pairs, "old string, new string").select(
+        phrases.fingerprints(F.col("old"), F.col("new"))["revised"].alias("a"), phrases.fingerprints(F.col("new"))["text"].alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+
+
 def test_suffix_array():
     draw = random.Random(3)
     for _ in range(300):
@@ -171,6 +179,16 @@ def test_personal_data_without_digits_and_beside_patterns():
     assert found("We met at the station. Your password is wrong, and the dot at the end is missing.") == []
 
 
+def test_patterns_on_long_runs():
+    """Made-up runs of a million digits, dots and signs are read in linear time."""
+    digits = "7" * 1_000_000
+    zeros = "0" * 5000
+    assert private.pattern_spans(digits) == private.pattern_spans(digits + ".1.2") == []
+    assert private.pattern_spans(f"{zeros}1.2.3.4 256.1.1.1 1.2.3.4.5.6.7.8") == [(0, 1, 5007), (5018, 1, 5025), (5026, 1, 5033)]
+    for text in ("+1" + "(" * 1_000_000, "@" + "a" * 1_000_000, "1." * 500_000, "1 " * 500_000):
+        private.find_spans([text])
+
+
 def _vocabulary(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
