@@ -26,10 +26,22 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
+def _constant(name: str) -> float:
+    """NaN is a number of the feed; infinities aren't JSON."""
+    if name != "NaN":
+        raise ValueError(name)
+    return float(name)
+
+
+def _integer(digits: str) -> int | float:
+    """An integer of any length; those beyond all fields are numbers like 1e999."""
+    return int(digits) if len(digits) < 400 else float(digits)
+
+
 def _load(value: bytes | None) -> dict | None:
     """The one complete JSON object that the bytes hold, or None; NaN is a number."""
     try:
-        found = json.loads((value or b"").decode("utf-8", "replace"))
+        found = json.loads((value or b"").decode("utf-8", "replace"), parse_constant=_constant, parse_int=_integer)
     except (ValueError, RecursionError):
         return None
     return found if isinstance(found, dict) else None
@@ -52,7 +64,9 @@ def object_keys(value: Column) -> Column:
     @F.arrow_udf("array<string>")
     def keys(values: pa.Array) -> pa.Array:
         found = (_load(v.as_py()) for v in values)
-        return pa.array([None if f is None else list(f) for f in found], pa.list_(pa.string()))
+        # Half of a surrogate pair is valid in JSON but not in UTF-8.
+        return pa.array([None if f is None else list(dict.fromkeys(k.encode("utf-8", "replace").decode() for k in f)) for f in found],
+                        pa.list_(pa.string()))
     return keys(value)
 
 

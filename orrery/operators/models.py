@@ -19,7 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from ..functions.values import split_bucket
 from ..schema import LABEL, MAX_BINS, NAME, NON_FEATURES, STREAM_COLUMNS, error_columns
 from . import chisquare, correlation, profile
-from .stages import InputGuard, MeanFill
+from .stages import InputGuard, MeanFill, MeanFillModel
 
 SEED = 42
 TRAIN_SHARE = 80
@@ -41,15 +41,15 @@ TREE_BINS = MAX_BINS + 1  # a string of MAX_BINS values has one more code, for N
 
 def with_side(df: DataFrame, name: str = NAME, seed: int = SEED,
               train_share: int = TRAIN_SHARE) -> DataFrame:
-    """Add ``side``: train when the name's hash bucket is below ``train_share`` of 100."""
-    return df.withColumn("side", F.when(split_bucket(F.col(name), seed) < train_share, "train")
-                         .otherwise("test"))
+    """Add ``side``: test when the name's hash bucket is ``train_share`` of 100 or more, else train."""
+    return df.withColumn("side", F.when(split_bucket(F.col(name), seed) >= train_share, "test")
+                         .otherwise("train"))
 
 
 def split(df: DataFrame, name: str = NAME, seed: int = SEED, train_share: int = TRAIN_SHARE):
-    """(train, test) by name hash: reproducible, independent of partitioning."""
-    bucket = split_bucket(F.col(name), seed)
-    return df.where(bucket < train_share), df.where(bucket >= train_share)
+    """(train, test) by name hash: reproducible, independent of partitioning. Rows without a name train."""
+    held_out = F.coalesce(split_bucket(F.col(name), seed) >= train_share, F.lit(False))
+    return df.where(~held_out), df.where(held_out)
 
 
 def candidate_features(train: DataFrame, label: str = LABEL, columns=STREAM_COLUMNS):
@@ -136,6 +136,19 @@ def fit_preparation(train: DataFrame, label: str = LABEL, k: int = SELECTED) ->
     return Preparation(stages, features, report)
 
 
+def refit_preparation(model: PipelineModel, rows: DataFrame) -> PipelineModel:
+    """The model with means and category codes fitted on ``rows``; features and classifier stay."""
+    stages = []
+    for stage in model.stages:
+        if isinstance(stage, MeanFillModel):
+            stage = MeanFill(inputCols=list(stage.values()), fallback=0.0).fit(rows)
+        elif isinstance(stage, StringIndexerModel):
+            stage = StringIndexer(inputCols=stage.getInputCols(), outputCols=stage.getOutputCols(), handleInvalid="keep",
+                                  stringOrderType="frequencyDesc").fit(rows)
+        stages.append(stage)
+    return PipelineModel(stages=stages)
+
+
 def tree(max_depth: int = 5, min_instances: int = 1, label: str = LABEL):
     return DecisionTreeClassifier(labelCol=label, featuresCol="features", impurity="gini",
                                   maxDepth=max_depth, maxBins=TREE_BINS,

@@ -184,8 +184,8 @@ def split_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Reference SQL of the split over a view named planet_catalog.
-SPLIT_SIDE_SQL = ("CASE WHEN ('0x' || substr(md5('42:' || P_NAME), 1, 8))::UBIGINT % 100 < 80 "
-                  "THEN 'train' ELSE 'test' END")
+SPLIT_SIDE_SQL = ("CASE WHEN ('0x' || substr(md5('42:' || P_NAME), 1, 8))::UBIGINT % 100 >= 80 "
+                  "THEN 'test' ELSE 'train' END")
 
 TRAIN_TEST_SPLIT_SQL = f"""
 SELECT P_NAME, P_UPDATE, P_HABITABLE, {SPLIT_SIDE_SQL} AS side FROM planet_catalog"""

@@ -3,8 +3,9 @@
 The topic folder holds record files with the Kafka record schema; every job
 reads it with Structured Streaming, records its progress in a checkpoint
 under the shared work folder and runs until the topic is drained
-(``availableNow``), so a restart with the same checkpoint resumes where the
-last run stopped.
+(``availableNow``). A job has one table (or running result) and one checkpoint
+for each topic, so every run continues where the last one stopped, whenever
+that was, and adds only what has arrived since.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import PREDICTION_FIELDS, STREAM_COLUMNS, STREAM_SCHEMA
-from ..session import run_dir, table_path
+from ..operators.models import refit_preparation, scored
+from ..schema import LABEL, NAME, PREDICTION_FIELDS, STREAM_COLUMNS, STREAM_SCHEMA
+from ..session import keyed_dir, run_dir, table_path
 from ..sources.catalog import MESSAGES, read_catalog
-from ..streaming import topic
+from ..streaming import state, topic
 from .messages import decode
 from .models import load_habitability_model
-from .scoring import assemble, prepare_batch
 
 DATABASE = "planets"
 CATALOG_TABLE = "planets_data"
@@ -49,10 +50,12 @@ def create_catalog_table(spark: SparkSession, sf_dir: str) -> DataFrame:
         "position int, column_name string, data_type string")
 
 
-def _keyed_table(spark: SparkSession, prefix: str, schema: T.StructType) -> str:
-    run = run_dir(spark, prefix).rsplit("/", 1)[1][:12]
+def lasting_table(spark: SparkSession, purpose: str, location: str, schema: T.StructType) -> tuple[str, str]:
+    """(table, checkpoint) that all runs of a job over one topic share."""
+    home = keyed_dir(spark, purpose, location)
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-    return topic.ensure_table(spark, DATABASE, f"{prefix}_{run}", full, ["batch_id"])
+    table = topic.ensure_table(spark, DATABASE, f"{purpose}_{home.rsplit('/', 1)[1]}", full, ["batch_id"])
+    return table, f"{home}/checkpoint"
 
 
 def land_stream(spark: SparkSession, location: str, table: str, checkpoint: str,
@@ -68,8 +71,9 @@ def land_message_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
                            T.StructField("offset", T.LongType()),
                            T.StructField("timestamp", T.TimestampType())]
                           + list(STREAM_SCHEMA.fields))
-    table = _keyed_table(spark, "landed", schema)
-    land_stream(spark, messages_topic(sf_dir), table, run_dir(spark, "land_checkpoint"))
+    location = messages_topic(sf_dir)
+    table, checkpoint = lasting_table(spark, "landed", location, schema)
+    land_stream(spark, location, table, checkpoint)
     return spark.table(table).drop("batch_id")
 
 
@@ -95,51 +99,42 @@ def score_stream(spark: SparkSession, location: str, model, table: str, checkpoi
 
 
 def score_message_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table of all scored records of the topic, continued with what has arrived since the last run."""
     model = load_habitability_model(spark, sf_dir)
-    table = _keyed_table(spark, "scored", scored_schema())
-    score_stream(spark, messages_topic(sf_dir), model, table, run_dir(spark, "score_checkpoint"))
+    location = messages_topic(sf_dir)
+    table, checkpoint = lasting_table(spark, "scored", location, scored_schema())
+    score_stream(spark, location, model, table, checkpoint)
     return spark.table(table).drop("batch_id")
 
 
 def resume_scoring_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the scoring stream, stop, and run it again on the same checkpoint."""
-    model = load_habitability_model(spark, sf_dir)
-    table = _keyed_table(spark, "resumed", scored_schema())
-    checkpoint = run_dir(spark, "resume_checkpoint")
-    for _ in range(2):
-        score_stream(spark, messages_topic(sf_dir), model, table, checkpoint)
-    return spark.table(table).drop("batch_id")
+    """Continue the scoring stream after a stop, also one in the middle of a write.
 
+    A micro-batch that was not recorded as done is written again in place of what there is of it.
+    """
+    return score_message_stream(spark, sf_dir)
 
-def _final_aggregate(stream: DataFrame, checkpoint: str, path: str) -> None:
-    """Keep a streaming aggregate's complete result in ``path`` after every batch."""
-    def keep(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
 
-    query = (stream.writeStream.outputMode("complete").foreachBatch(keep)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    topic.run_to_end(query)
+def _running(spark: SparkSession, sf_dir: str, purpose: str, aggregate) -> DataFrame:
+    """A job's aggregate over all records of the topic, continued from its last run."""
+    location = messages_topic(sf_dir)
+    return state.running_result(aggregate(topic.read_topic(spark, location)), keyed_dir(spark, purpose, location))
 
 
 def stream_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_offsets")
-    records = topic.read_topic(spark, messages_topic(sf_dir))
-    progress = records.groupBy("topic", "partition").agg(
+    """How far the stream has read in each topic partition, and where it resumes."""
+    read = _running(spark, sf_dir, "stream_offsets", lambda records: records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"), F.max("timestamp").alias("latest_timestamp"))
-    _final_aggregate(progress, f"{base}/checkpoint", f"{base}/result")
-    return spark.read.parquet(f"{base}/result").select(
-        "topic", "partition", "records", "first_offset", "last_offset",
-        (F.col("last_offset") + 1).alias("next_offset"), "latest_timestamp")
+        F.max("offset").alias("last_offset"), F.max("timestamp").alias("latest_timestamp")))
+    return read.select("topic", "partition", "records", "first_offset", "last_offset",
+                       (F.col("last_offset") + 1).alias("next_offset"), "latest_timestamp")
 
 
 def stream_null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_null_counts")
-    decoded = decode(topic.read_topic(spark, messages_topic(sf_dir)))
-    counts = decoded.agg(F.count(F.lit(1)).alias("_records"),
-                         *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in STREAM_COLUMNS])
-    _final_aggregate(counts, f"{base}/checkpoint", f"{base}/result")
-    result = spark.read.parquet(f"{base}/result")
+    """How often each field of the decoded stream has been NULL."""
+    result = _running(spark, sf_dir, "stream_null_counts", lambda records: decode(records).agg(
+        F.count(F.lit(1)).alias("_records"),
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in STREAM_COLUMNS]))
     parts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count"))
                       for c in STREAM_COLUMNS])
     return result.select(F.explode(parts).alias("p"), F.col("_records").alias("records")) \
@@ -147,37 +142,79 @@ def stream_null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_prediction_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_prediction_counts")
+    """How many messages have been given each class."""
     model = load_habitability_model(spark, sf_dir)
-    scored = model.transform(decode(topic.read_topic(spark, messages_topic(sf_dir))))
-    counts = scored.groupBy(F.col("prediction").cast("double").alias("prediction")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    _final_aggregate(counts, f"{base}/checkpoint", f"{base}/result")
-    return spark.read.parquet(f"{base}/result")
+    return _running(spark, sf_dir, "stream_prediction_counts", lambda records: model.transform(decode(records))
+                    .groupBy(F.col("prediction").cast("double").alias("prediction")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def micro_batch_preparation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per micro-batch: refit means and codes on the batch itself, as a refitting consumer does.
+def daily_accuracy(scored: DataFrame) -> DataFrame:
+    """Per UTC day of ``timestamp``: records, those with a label, and how many of them were predicted."""
+    label, predicted = F.col(LABEL), F.col("prediction")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+    return scored.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.count(label).alias("labelled"), F.count(F.when(label == predicted, 1)).alias("correct"),
+        F.count(F.when(label.isin(1, 2), 1)).alias("habitable"),
+        F.count(F.when(label.isin(1, 2) & predicted.isin(1.0, 2.0), 1)).alias("habitable_found"))
+
+
+def daily_feed_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the saved model predicts the labels that arrive with the feed, day by day.
 
-    Stores each record's per-batch feature array and batch id. Refitting per
-    batch makes a record's codes depend on its neighbours; the scoring jobs
-    avoid that by applying state fitted once.
+    A record counts on the day of its own timestamp, however late it arrives.
     """
-    base = run_dir(spark, "micro_batch_preparation")
-    records = topic.read_topic(spark, messages_topic(sf_dir))
-    decoded = decode(records)
+    model = load_habitability_model(spark, sf_dir)
+    days = _running(spark, sf_dir, "daily_feed_accuracy", lambda records: daily_accuracy(
+        model.transform(decode(records, keep=("timestamp",)))))
+    return days.select("day", "records", "labelled", "correct", F.try_divide("correct", "labelled").alias("accuracy"),
+                       "habitable", "habitable_found")
+
+
+def refresh_current(spark: SparkSession, location: str, home: str, model, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The newest record of each planet in the topic so far, scored: stream columns, prediction and probability.
+
+    Only the newest records are scored, not every message.
+    """
+    order = ["timestamp", "offset", "partition", "topic"]
+    records = decode(topic.read_topic(spark, location, max_files_per_trigger=max_files_per_trigger), keep=order)
+    return scored(model, state.keep_newest(records, home, NAME, order), STREAM_COLUMNS)
+
+
+def refresh_planets_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the catalog table up to date with the topic: one scored row for each planet.
 
-    def prepare(batch: DataFrame, batch_id: int) -> None:
-        features = assemble(prepare_batch(batch))
-        features.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write \
-            .mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}")
+    The table is replaced as a whole once all new records are merged, so readers never see a planet twice.
+    """
+    model = load_habitability_model(spark, sf_dir)
+    location = messages_topic(sf_dir)
+    table = topic.ensure_table(spark, DATABASE, CATALOG_TABLE, catalog_table_schema(spark, sf_dir))
+    current = refresh_current(spark, location, keyed_dir(spark, "current_planets", location), model)
+    current.write.insertInto(table, overwrite=True)
+    return spark.table(table)
 
-    query = (decoded.writeStream.foreachBatch(prepare)
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    topic.run_to_end(query)
-    return spark.read.parquet(f"{base}/batches")
 
+def micro_batch_preparation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per micro-batch: refit means and codes on the batch itself, prepare it and predict.
 
-__all__ = ["create_catalog_table", "land_message_stream", "score_message_stream",
-           "resume_scoring_stream", "stream_offsets", "stream_null_counts",
-           "stream_prediction_counts", "micro_batch_preparation", "land_stream", "score_stream"]
+    Refitting makes a record's codes, and with them its prediction, depend on the
+    records that arrive with it; the scoring jobs avoid that by applying state fitted once.
+    """
+    return predict_refitted(spark, messages_topic(sf_dir), load_habitability_model(spark, sf_dir),
+                            run_dir(spark, "micro_batch_preparation"))
+
+
+def predict_refitted(spark: SparkSession, location: str, model, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each record's features, prediction and probability by a model whose preparation is refitted on its batch."""
+    def predict(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        if not batch.isEmpty():
+            out = refit_preparation(model, batch).transform(batch)
+            out.select(*KEYS, vector_to_array("features").alias("features"), F.col("prediction").cast("double").alias("prediction"),
+                       vector_to_array("probability").alias("probability")).write.mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}")
+        batch.unpersist()
+
+    records = topic.read_topic(spark, location, max_files_per_trigger=max_files_per_trigger)
+    topic.run_to_end(decode(records).writeStream.foreachBatch(predict)
+                     .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    return spark.read.schema("partition int, offset long, features array<double>, prediction double, probability array<double>, batch_id long") \
+        .parquet(f"{base}/batches")

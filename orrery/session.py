@@ -79,6 +79,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [found.getPath().getName() for found in fs.listStatus(hadoop_path) if found.isDirectory()]
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path exists and is a plain file rather than a folder."""
     jvm = spark.sparkContext._jvm

@@ -13,21 +13,25 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import RECORD_SCHEMA, table_ddl
-from ..session import is_file, shared_root
+from ..session import is_file, path_exists, shared_root
 
 
 def read_topic(spark: SparkSession, location: str, transport: str = "files",
                starting: str = "earliest", max_files_per_trigger: int | None = None,
-               options: dict | None = None) -> DataFrame:
+               options: dict | None = None, progress: str | None = None) -> DataFrame:
     """Stream of topic records: key, value, topic, partition, offset, timestamp, timestampType.
 
     For Kafka, ``location`` is the topic name and ``starting`` maps to
     ``startingOffsets`` (``latest`` is Spark's default for a new query). For
     files, ``location`` is the topic folder (or one record file in a folder);
-    a new query reads the files it has not yet recorded in its checkpoint.
+    a new query reads the files it has not yet recorded in its checkpoint. With
+    ``latest``, it leaves out what each partition held when the query was first
+    started; these ends are kept in ``progress``, a folder beside the checkpoint,
+    for all its restarts.
     """
     if transport == "kafka":
         reader = (spark.readStream.format("kafka").option("subscribe", location)
@@ -42,7 +46,18 @@ def read_topic(spark: SparkSession, location: str, transport: str = "files",
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location)
+    records = reader.parquet(location)
+    if starting == "earliest":
+        return records
+    if starting != "latest" or not progress:
+        raise ValueError("start a topic of files at 'earliest', or at 'latest' with a progress folder")
+    ends = f"{progress}/ends"
+    if not path_exists(spark, f"{ends}/_SUCCESS"):
+        held = spark.read.schema(RECORD_SCHEMA).parquet(location)
+        held.groupBy("topic", "partition").agg(F.max("offset").alias("end")).write.mode("overwrite").parquet(ends)
+    known = spark.read.schema("topic string, partition int, end long").parquet(ends)
+    return (records.join(known, ["topic", "partition"], "left")
+            .where(F.col("end").isNull() | (F.col("offset") > F.col("end"))).select(*RECORD_SCHEMA.names))
 
 
 def warehouse(spark: SparkSession) -> str:
@@ -62,9 +77,13 @@ def ensure_table(spark: SparkSession, database: str, table: str, schema: T.Struc
     """Create a typed table when missing; an existing table and its rows stay as they are."""
     ensure_database(spark, database)
     name = f"`{database}`.`{table}`"
+    location = f"{warehouse(spark)}/{database}.db/{table}"
+    found = path_exists(spark, location) and not spark.catalog.tableExists(f"{database}.{table}")
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table_ddl(schema)}) USING {provider}"
-              f"{partitioned} LOCATION '{warehouse(spark)}/{database}.db/{table}'")
+              f"{partitioned} LOCATION '{location}'")
+    if partition_by and found:  # an earlier session has written partitions there
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     return f"{database}.{table}"
 
 
