@@ -3,8 +3,9 @@
 Fitted state is small and explicit: a mean per numeric column, and a category
 dictionary kept as a DataFrame (column_name, value, n, code). Dictionaries of
 identifier-like columns can be as large as the table, so they are ranked with
-a distributed sort and applied with joins, never gathered on the driver;
-small ones become literal map lookups inside the projection.
+a distributed sort and applied with joins, never gathered on the driver. Only
+the commonest values, which would crowd single tasks of a join, are looked up
+inside the projection.
 """
 
 from __future__ import annotations
@@ -16,15 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..functions.values import fill_value, is_missing
-from ..session import shared_root
+from ..functions.values import fill_value
+from ..session import run_dir, shared_root
 from .profile import mean_values
 from .quantiles import lower_medians
 
-# Dictionaries up to this size become literal map lookups in the projection;
-# larger ones are joined, broadcast while below BROADCAST_CODES.
-LITERAL_CODES = 256
-BROADCAST_CODES = 200000
+# So many of a column's commonest values are looked up without a join; any other
+# value stands in less than one of so many rows.
+COMMON_CODES = 100
 
 
 def truncated(value: float | None, data_type: T.DataType):
@@ -122,8 +122,9 @@ def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     pairs = df.select(*columns).unpivot([], columns, "column_name", "value")
-    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.persist()
+    folder = run_dir(spark, "categories")
+    pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     seen = counts.where(F.col("value").isNotNull())
     ranked = rank_within(seen, ["column_name"],
                          [F.col("n").desc(), F.col("value").asc()])
@@ -136,7 +137,9 @@ def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
                      F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                      F.coalesce("n_values", F.lit(0)).cast("int").alias("code")))
     coded = ranked.select("column_name", "value", "n", F.col("rank").cast("int").alias("code"))
-    return coded.unionByName(nulls).persist()
+    # Read from a file, the dictionary has a known size, by which Spark chooses how to join it.
+    coded.unionByName(nulls).write.parquet(f"{folder}/codes")
+    return spark.read.parquet(f"{folder}/codes")
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
@@ -149,43 +152,32 @@ def encode_categories(df: DataFrame, dictionary: DataFrame, columns: list[str],
                       suffix: str = "_indexed", keep_original: bool = False) -> DataFrame:
     """Append ``<c>_indexed`` (double) codes; NULL and unseen values get the extra code.
 
-    Small dictionaries, gathered in one job, become literal map lookups; the
-    others are left joins on the value, broadcast only below
-    ``BROADCAST_CODES`` entries (the size is known from the dictionary). The
-    string columns are dropped unless ``keep_original``.
+    The commonest values of each column are looked up in the projection, and the
+    others joined. Rows with a common value or NULL have nothing to find in the
+    join; they are spread over its tasks. The string columns are dropped unless
+    ``keep_original``.
     """
     sizes = dictionary_sizes(dictionary)
-    small = [c for c in columns if sizes.get(c, 0) <= LITERAL_CODES]
-    entries: dict[str, list] = {c: [] for c in small}
-    if small:
-        for r in (dictionary.where(F.col("column_name").isin(small) & F.col("value").isNotNull())
-                  .select("column_name", "value", "code").collect()):
-            entries[r.column_name].append((r.value, r.code))
+    common = (F.col("code") < COMMON_CODES) & (F.col("n") > 1)
+    known = dictionary.where(F.col("column_name").isin(columns) & F.col("value").isNotNull())
+    rare = {r.column_name for r in known.where(~common).select("column_name").distinct().collect()}
+    entries: dict[str, list] = {c: [] for c in columns}
+    for r in known.where(common).select("column_name", "value", "code").collect():
+        entries[r.column_name] += [F.lit(r.value), F.lit(float(r.code))]
     out = df
     lookups = []
     for c in columns:
-        size = sizes.get(c, 0)
-        out_name = c + suffix
-        if c in entries:
-            if entries[c]:
-                lookup = F.create_map(*[x for value, code in entries[c]
-                                        for x in (F.lit(value), F.lit(float(code)))])
-                code = F.try_element_at(lookup, F.col(c))
-            else:
-                code = F.lit(None).cast("double")
-            lookups.append(F.coalesce(code, F.lit(float(size))).alias(out_name))
-        else:
-            codes = (dictionary.where((F.col("column_name") == c) & F.col("value").isNotNull())
-                     .select(F.col("value").alias(f"_v_{c}"),
-                             F.col("code").cast("double").alias(f"_code_{c}")))
-            if size <= BROADCAST_CODES:
-                codes = F.broadcast(codes)
-            out = out.join(codes, F.col(c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
-            lookups.append(F.coalesce(F.col(f"_code_{c}"), F.lit(float(size))).alias(out_name))
+        code = F.try_element_at(F.create_map(*entries[c]), F.col(c)) if entries[c] else F.lit(None).cast("double")
+        if c in rare:
+            out = out.withColumn("_common", code)
+            codes = known.where(~common & (F.col("column_name") == c)).select(
+                F.col("value").alias("_value"), F.lit(0).cast("long").alias("_spread"), F.col("code").cast("double").alias("_rare"))
+            sought = F.col("_common").isNull() & F.col(c).isNotNull()
+            keyed = out.withColumns({"_value": F.when(sought, F.col(c)).otherwise(""),
+                                     "_spread": F.when(sought, 0).otherwise(1 + F.monotonically_increasing_id())})
+            out = keyed.join(codes, ["_value", "_spread"], "left").withColumn(f"_code_{c}", F.coalesce("_common", "_rare")) \
+                .drop("_value", "_spread", "_common", "_rare")
+            code = F.col(f"_code_{c}")
+        lookups.append(F.coalesce(code, F.lit(float(sizes.get(c, 0)))).alias(c + suffix))
     kept = [F.col(f.name) for f in df.schema.fields if keep_original or f.name not in columns]
     return out.select(*kept, *lookups)
-
-
-def missing_or(df: DataFrame, name: str, value):
-    """Expression: the column, or ``value`` where it is NULL or NaN."""
-    return F.when(is_missing(df, name), F.lit(value)).otherwise(F.col(name))

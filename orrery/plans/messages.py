@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..operators import drift
 from ..schema import STREAM_COLUMNS, STREAM_SCHEMA
 from ..session import run_dir
 from ..sources.catalog import read_catalog, read_messages
@@ -76,6 +77,13 @@ def quarantine_bad_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bad
 
 
+def feed_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each field of the feed has moved from the catalog that the model learned from."""
+    feed = decode(read_messages(spark, sf_dir)).where(F.col("P_NAME").isNotNull())
+    return drift.drift(read_catalog(spark, sf_dir), feed, STREAM_COLUMNS).withColumnsRenamed(
+        {"known_missing": "catalog_missing", "new_missing": "feed_missing"})
+
+
 def publish_rows(df: DataFrame, path: str | None = None, topic: str | None = None,
                  transport: str = "files", options: dict | None = None) -> DataFrame:
     """Publish one UTF-8 JSON message per row of the 53 stream columns.
@@ -109,10 +117,24 @@ def parse_published(messages: DataFrame) -> DataFrame:
 
 
 def late_records(records: DataFrame) -> DataFrame:
-    """Per topic partition, the records older than one delivered before them, and by how much."""
-    before = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    lateness = (F.unix_micros(F.max("timestamp").over(before)) - F.unix_micros("timestamp")) / 1e6
-    late = records.select("topic", "partition", lateness.alias("lateness"))
+    """Per topic partition, the records older than one delivered before them, and by how much.
+
+    The records are sorted in ranges of offsets. The latest time before a record is that
+    of its own range or of the earlier ones, which come from a table of one row for each range.
+    """
+    spark = records.sparkSession
+    path = run_dir(spark, "late_records")
+    (records.select("topic", "partition", "offset", "timestamp").repartitionByRange("topic", "partition", "offset")
+     .withColumn("range", F.spark_partition_id()).write.parquet(path))
+    rows = spark.read.parquet(path)
+    source = [F.col("topic"), F.col("partition")]
+    earlier = Window.partitionBy(*source).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("topic", "partition", "range").agg(F.max("timestamp").alias("latest")).select(
+        "topic", "partition", "range", F.max("latest").over(earlier).alias("latest"))
+    before = Window.partitionBy(*source, "range").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max("timestamp").over(before), F.col("latest"))  # NULLs don't count
+    late = rows.join(ranges, ["topic", "partition", "range"]).select(
+        "topic", "partition", ((F.unix_micros(latest) - F.unix_micros("timestamp")) / 1e6).alias("lateness"))
     seconds = F.when(F.col("lateness") > 0, F.col("lateness"))
     return late.groupBy("topic", "partition").agg(
         F.count("*").alias("records"), F.count(seconds).alias("late_records"),

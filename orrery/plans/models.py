@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+from uuid import uuid4
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, models
-from ..schema import LABEL, NAME
+from ..operators import importance, metrics, models
+from ..schema import LABEL, NAME, STREAM_COLUMNS
 from ..session import keyed_dir, path_exists, run_dir
 from ..sources.catalog import read_catalog
+from .csv import read_catalog_csv
+
+
+log = logging.getLogger(__name__)
 
 
 def _split_catalog(spark: SparkSession, sf_dir: str):
@@ -54,10 +61,16 @@ def load_habitability_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
 
 
 def train_habitability_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and save the model; returns the held-out rows with their predictions and logs their accuracy."""
     path = train_and_save(spark, sf_dir)
     _, test = models.split(read_catalog(spark, sf_dir))
-    return PipelineModel.load(path).transform(test).select(
-        NAME, LABEL, F.col("prediction").cast("double").alias("prediction"))
+    run = run_dir(spark, "held_out")
+    PipelineModel.load(path).transform(test).select(
+        NAME, LABEL, F.col("prediction").cast("double").alias("prediction")).write.parquet(run)
+    held_out = spark.read.parquet(run)
+    found = metrics.evaluate(held_out, LABEL).first()
+    log.info("held-out accuracy %.4f over %d rows", found.accuracy, found.n)
+    return held_out
 
 
 def _prepared_split(spark: SparkSession, sf_dir: str):
@@ -162,15 +175,46 @@ def export_scoring_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = run_dir(spark, "export_scoring_model")
     model.write().save(f"{base}/model")
     reloaded = PipelineModel.load(f"{base}/model")
-    held_out = test.withColumn("_row", F.monotonically_increasing_id())
-    held_out.write.parquet(f"{base}/held_out")
-    held_out = spark.read.parquet(f"{base}/held_out")
-    before = model.transform(held_out).select(
-        "_row", NAME, LABEL, F.col("prediction").alias("prediction_before"))
-    after = reloaded.transform(held_out).select(
-        "_row", F.col("prediction").alias("prediction_after"))
-    return before.join(after, "_row").select(NAME, LABEL, "prediction_before",
-                                             "prediction_after")
+    # Both models take the raw row, side by side, so nothing has to be joined.
+    before = model.transform(test.withColumn("_raw", F.struct("*"))).select("_raw.*", F.col("prediction").alias("prediction_before"))
+    return reloaded.transform(before).select(NAME, LABEL, "prediction_before", F.col("prediction").alias("prediction_after"))
+
+
+def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much the saved model's held-out accuracy falls when one feature is shuffled."""
+    _, test = models.split(read_catalog(spark, sf_dir))
+    return importance.shuffled_accuracy(load_habitability_model(spark, sf_dir), test, LABEL)
+
+
+def challenge(current: PipelineModel, rows: DataFrame, more: DataFrame, folder: str) -> DataFrame:
+    """Fit a candidate on two sources and save the better model as a new version in ``folder``.
+
+    Both models score the held-out rows of both sources. The candidate must be more
+    accurate than the current model, which was fitted on ``rows`` alone, to replace it.
+    """
+    spark = rows.sparkSession
+    both = rows.select(*STREAM_COLUMNS).unionByName(more.select(*STREAM_COLUMNS))
+    train, test = (side.persist() for side in models.split(both))
+    try:
+        fitted = {"current": current, "candidate": fit_habitability_model(train)[0]}
+        found = {name: metrics.evaluate(model.transform(test), LABEL).first() for name, model in fitted.items()}
+        train_rows = {"current": models.split(rows)[0].count(), "candidate": train.count()}
+    finally:
+        train.unpersist()
+        test.unpersist()
+    chosen = max(fitted, key=lambda name: (found[name].accuracy, name == "current"))
+    fitted[chosen].write().save(f"{folder}/{uuid4().hex}")
+    return spark.createDataFrame(
+        [(name, train_rows[name], f.n, f.accuracy, f.weighted_f1, name == chosen) for name, f in found.items()],
+        "model string, train_rows long, test_rows long, accuracy double, weighted_f1 double, chosen boolean")
+
+
+def retrain_with_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Retrain on the catalog and newly exported planets, and adopt the new model only if it is better."""
+    exports = read_catalog_csv(spark, sf_dir)
+    return challenge(load_habitability_model(spark, sf_dir), read_catalog(spark, sf_dir),
+                     exports.where(F.col(NAME).isNotNull() & F.col(LABEL).isNotNull()),
+                     keyed_dir(spark, "models/habitability_versions", sf_dir))
 
 
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def tokenize(lines: DataFrame) -> DataFrame:
 def typed_rows(tokens: DataFrame, fields=STREAM_FIELDS) -> DataFrame:
     """file_name, line_no and one typed column per declared field."""
     return tokens.select("file_name", "line_no", *[
-        typed_field(F.col("_fields")[i], kind).alias(name)
+        typed_field(F.get("_fields", F.lit(i)), kind).alias(name)
         for i, (name, kind) in enumerate(fields)])
 
 

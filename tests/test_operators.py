@@ -139,3 +139,20 @@ def test_null_counts_ignore_nan(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "v double")
     assert profile.null_counts(df).first().null_count == 1
     assert profile.column_means(df, ["v"]).first().mean == 1.0
+
+
+def test_codes_with_one_value_in_half_of_all_rows(spark):
+    """Common, rare, unseen and NULL values, whatever the size of the dictionary."""
+    from collections import Counter
+    values = ["hot"] * 3000 + [None] * 900 + [f"v{i % 700}" for i in range(2000)] + [f"once {i}" for i in range(300)] + ["", ""]
+    df = spark.createDataFrame([(i, v, "x") for i, v in enumerate(values)], "id long, s string, t string").repartition(4)
+    ranked = sorted(Counter(v for v in values if v is not None).items(), key=lambda kv: (-kv[1], kv[0]))
+    code = {value: i for i, (value, _) in enumerate(ranked)}
+    dictionary = prepare.category_dictionary(df, ["s", "t"])
+    wider = df.union(spark.createDataFrame([(-1, "unseen", None)], df.schema))
+    for threshold in ("10485760", "-1"):  # a broadcast join and a shuffled one
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        rows = {r.id: r for r in prepare.encode_categories(wider, dictionary, ["s", "t"]).collect()}
+        assert len(rows) == len(values) + 1 and rows[-1].s_indexed == len(code) and rows[-1].t_indexed == 1
+        assert all(rows[i].s_indexed == code.get(v, len(code)) and rows[i].t_indexed == 0 for i, v in enumerate(values))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -184,6 +184,21 @@ def test_offsets_over_two_runs(spark, odd_dir):
             assert tuple(r)[2:] == (len(seen), min(seen)[0], max(seen)[0], max(seen)[0] + 1, max(t for _, t in seen))
 
 
+def test_late_records_match_a_scan_in_order(spark, odd_dir):
+    want, latest = {}, {}
+    for r in read_messages(spark, odd_dir).orderBy("offset").collect():
+        key = r.topic, r.partition
+        late = (latest[key] - r.timestamp).total_seconds() if key in latest else 0
+        want.setdefault(key, []).append(max(late, 0))
+        latest[key] = max(latest.get(key, r.timestamp), r.timestamp)
+    rows = messages.late_message_counts(spark, odd_dir).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        late = [x for x in want[r.topic, r.partition] if x > 0]
+        assert (r.records, r.late_records) == (len(want[r.topic, r.partition]), len(late)) and late
+        assert r.max_lateness_seconds == pytest.approx(max(late)) and r.mean_lateness_seconds == pytest.approx(sum(late) / len(late))
+
+
 def test_refitted_model_predicts_every_record_of_two_batches(spark, odd_dir, pieces, model):
     parts, folder = pieces
     _publish(parts[0], folder)
