@@ -114,7 +114,9 @@ def _slots(sources: DataFrame, slots: int) -> DataFrame:
     order = Window.orderBy("number")
     balance = drawn.select("number", "quota", "drawn", (F.sum(over).over(order) - over).alias("over_before"),
                            (F.sum(short).over(order) - short).alias("short_before"), short.alias("short"))
-    given = numbered.join(balance, "number").withColumn("kept", F.greatest(F.least("count", quota - F.col("first")), F.lit(0)))
+    # A few counts become many slots, so they are dealt to as many tasks as the slots need.
+    given = (numbered.join(balance, "number").withColumn("kept", F.greatest(F.least("count", quota - F.col("first")), F.lit(0)))
+             .repartition(slots // 200_000 + 1, "shard", "number"))
     kept = given.select("shard", "number", _units(F.col("first"), F.col("kept")).alias("turn"))
     spare = given.select("shard", "quota", "over_before", _units(F.col("first") + F.col("kept"), F.col("count") - F.col("kept")).alias("turn")).select(
         "shard", (F.col("over_before") + F.col("turn") - quota).alias("rank"))
