@@ -3,9 +3,9 @@
 Every task keeps an in-process DuckDB with the merge table. A word is a row for
 each token with its position. Each step of a recursive query joins neighbouring
 tokens with the merge table and contracts the leftmost pair of lowest rank in
-every word, together with its other copies there, until no word has a pair left.
-Decoding joins ids with their bytes and concatenates them in order. Pieces of text
-seen before in a worker aren't encoded again.
+every word, until no word has a pair left. Long words contract all copies of that
+pair in one step. Decoding joins ids with their bytes and concatenates them in
+order. Pieces of text seen before in a worker aren't encoded again.
 """
 
 from __future__ import annotations
@@ -24,8 +24,26 @@ from .tokens import PieceEncoder
 
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Copies of a pair overlap only in runs of one token, of which every other pair is contracted.
 MERGE_SQL = """
+WITH RECURSIVE step AS (
+    SELECT word, place, token, false AS settled FROM symbols
+    UNION ALL
+    (WITH pairs AS (
+        SELECT word, place, token, lead(token) OVER w AS next_token, lead(place) OVER w AS next_place
+        FROM step WHERE NOT settled WINDOW w AS (PARTITION BY word ORDER BY place)
+    ), best AS (
+        SELECT word, min(merged::BIGINT * 4294967296 + place) AS best,
+               arg_min(next_place, merged::BIGINT * 4294967296 + place) AS absorbed
+        FROM pairs JOIN merges ON token = left_token AND next_token = right_token GROUP BY word
+    )
+    SELECT word, place, CASE WHEN place = best % 4294967296 THEN (best // 4294967296)::INTEGER ELSE token END, best IS NULL
+    FROM pairs LEFT JOIN best USING (word) WHERE place IS DISTINCT FROM absorbed)
+)
+SELECT word, list(token ORDER BY place) AS tokens FROM step WHERE settled GROUP BY word
+"""
+
+# Copies of a pair overlap only in runs of one token, of which every other pair is contracted.
+LONG_WORDS_SQL = """
 WITH RECURSIVE step AS (
     SELECT word, place, token, false AS settled FROM symbols
     UNION ALL
@@ -52,14 +70,17 @@ WITH RECURSIVE step AS (
     FROM pairs LEFT JOIN best USING (word) LEFT JOIN contracted USING (word, place)
     WHERE (word, place) NOT IN (SELECT (word, next_place) FROM contracted))
 )
-SELECT word, list(token ORDER BY place) AS tokens FROM step WHERE settled GROUP BY word ORDER BY word
+SELECT word, list(token ORDER BY place) AS tokens FROM step WHERE settled GROUP BY word
 """
 
+# One thread concatenates the rows in the order that they come in.
 DECODE_SQL = """
-SELECT text, string_agg(bytes, '' ORDER BY place) AS bytes
-FROM tokens JOIN vocabulary USING (token) GROUP BY text
+SELECT text, string_agg(bytes, '') AS bytes
+FROM (SELECT text, bytes FROM tokens JOIN vocabulary USING (token) ORDER BY text, place) GROUP BY text
 """
 
+LONG = 48  # bytes of a long word
+
 
 class Merges:
     """The merge table of a rank file, and the two queries over it."""
@@ -70,7 +91,7 @@ class Merges:
         pairs = [(self.ranks[t[:k]], self.ranks[t[k:]], rank) for t, rank in self.ranks.items()
                  for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
         self.db = duckdb.connect()
-        self.db.execute("SET threads = 1; SET memory_limit = '300MB'")
+        self.db.execute("SET threads = 1; SET memory_limit = '200MB'")
         merges = pa.table([pa.array(x, pa.int32()) for x in zip(*pairs, strict=True)], ["left_token", "right_token", "merged"])
         # DuckDB has no ordered concatenation of bytes, so each byte is the character of its number.
         vocabulary = pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in self.ranks]})
@@ -83,7 +104,7 @@ class Merges:
         self.joined = np.zeros(1 << 16, bool)
         for token in self.ranks:
             self.joined[[a << 8 | b for a, b in zip(token, token[1:], strict=False)]] = True
-        self.encode = PieceEncoder(self._pieces)
+        self.encode = PieceEncoder(self._pieces, limit=100_000_000)
 
     def _words(self, words: list[str]) -> list[bytes]:
         raw = [w.encode("utf-8") for w in words]
@@ -92,8 +113,14 @@ class Merges:
         begins = np.append(True, ~self.joined[symbols[:-1].astype(np.int32) << 8 | symbols[1:]])
         begins[first[:-1]] = True
         part = np.cumsum(begins, dtype=np.int32) - 1
-        self.db.register("symbols", pa.table({"word": part, "place": np.arange(len(part), dtype=np.int32), "token": self.letters[symbols]}))
-        tokens = self.db.sql(MERGE_SQL).to_arrow_table()["tokens"].combine_chunks()
+        table = pa.table({"word": part, "place": np.arange(len(part), dtype=np.int32), "token": self.letters[symbols]})
+        long = np.bincount(part)[part] > LONG
+        found = []
+        for sql, chosen in ((MERGE_SQL, ~long), (LONG_WORDS_SQL, long)):
+            if chosen.any():
+                self.db.register("symbols", table.filter(pa.array(chosen)))
+                found.append(self.db.sql(sql).to_arrow_table())
+        tokens = pa.concat_tables(found).sort_by("word")["tokens"].combine_chunks()
         ids, bounds = np.asarray(tokens.values, "<u4"), tokens.offsets.to_numpy()[np.append(part[first[:-1]], part[-1] + 1)]
         return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
 
@@ -101,8 +128,8 @@ class Merges:
         split = [self.word.findall(piece) for piece in pieces]
         words = list({w for found in split for w in found})
         known = {}
-        for i in range(0, len(words), 50_000):
-            known.update(zip(words[i:i + 50_000], self._words(words[i:i + 50_000]), strict=True))
+        for i in range(0, len(words), 30_000):
+            known.update(zip(words[i:i + 30_000], self._words(words[i:i + 30_000]), strict=True))
         return [b"".join(map(known.__getitem__, found)) for found in split]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..session import shared_root
 from .tokens import token_bytes
 
-CELL, ISLANDS, CHILDREN = 16_000, 4, 30
+CELL, ISLANDS, CHILDREN = 16_000, 2, 12
 REOPENED = 16  # one of so many sequences of a cell is packed again with those of others
 
 
