@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import datetime
+from decimal import Decimal, InvalidOperation
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ from pyspark.sql import types as T
 from ..schema import STREAM_COLUMNS, STREAM_SCHEMA
 
 _DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+_DAY_FIRST = re.compile(r"[0-9]{2}/[0-9]{2}/[0-9]{4}")
+_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
 
 def decode_payload(value: Column) -> Column:
@@ -38,10 +42,20 @@ def _integer(digits: str) -> int | float:
     return int(digits) if len(digits) < 400 else float(digits)
 
 
-def _load(value: bytes | None) -> dict | None:
+class _Written(float):
+    """A number together with its digits, which tell exactly whether it is whole."""
+
+    def __new__(cls, digits: str) -> _Written:
+        number = super().__new__(cls, digits)
+        number.digits = digits
+        return number
+
+
+def _load(value: bytes | None, parse_float=float) -> dict | None:
     """The one complete JSON object that the bytes hold, or None; NaN is a number."""
     try:
-        found = json.loads((value or b"").decode("utf-8", "replace"), parse_constant=_constant, parse_int=_integer)
+        found = json.loads((value or b"").decode("utf-8", "replace"), parse_constant=_constant, parse_int=_integer,
+                           parse_float=parse_float)
     except (ValueError, RecursionError):
         return None
     return found if isinstance(found, dict) else None
@@ -87,6 +101,77 @@ def parse_fields(value: Column, schema: T.StructType = STREAM_SCHEMA) -> Column:
     return F.from_json(checked(value), schema)
 
 
+def _whole(digits: str) -> int | None:
+    """The 32-bit integer that a JSON number such as 2023.0 or 2.023e3 stands for, if it is one."""
+    if not -(1 << 31) <= float(digits) < 1 << 31:
+        return None
+    try:
+        number = Decimal(digits)
+    except InvalidOperation:  # an exponent beyond all bounds
+        return None
+    return int(number) if number == number.to_integral_value() else None
+
+
+def _mended(value: object, kind: str) -> object:
+    """What a value of the wrong kind plainly stands for in a field of this kind, or None."""
+    if kind == "date" and isinstance(value, str) and _DAY_FIRST.fullmatch(value):
+        try:
+            return datetime.strptime(value, "%d/%m/%Y").date().isoformat()
+        except ValueError:
+            return None
+    if kind not in ("int", "double"):
+        return None
+    if isinstance(value, str) and _NUMBER.fullmatch(value.strip(" ")):
+        value = _Written(value.strip(" "))
+        return _whole(value.digits) if kind == "int" else value
+    return _whole(value.digits) if kind == "int" and isinstance(value, _Written) else None
+
+
+def _mend(found: dict, kinds: dict[str, str]) -> tuple[dict, list[str]]:
+    """(fields with values that fit, names of those that strict decoding would lose)."""
+    spelled: dict[str, list[str]] = {}
+    for key in found:
+        if key.isascii():
+            spelled.setdefault(key.upper(), []).append(key)
+    fields, mended = {}, []
+    for name, kind in kinds.items():
+        keys = [name] if name in found else spelled.get(name.upper(), [])
+        if len(keys) != 1:
+            continue
+        value = found[keys[0]]
+        fits = _fits(value, kind)
+        if not fits:
+            value = _mended(value, kind)
+        if value is not None:
+            fields[name] = value
+            if not fits or keys[0] != name:
+                mended.append(name)
+    return fields, mended
+
+
+def repair_fields(value: Column, schema: T.StructType = STREAM_SCHEMA) -> Column:
+    """Struct of ``json`` and ``repaired``, or NULL for anything but one complete JSON object.
+
+    ``json`` holds the payload's fields as strict decoding wants them, ``repaired``
+    the names of those it would lose. A key may differ from its field in the case of
+    ASCII letters if no other does; integers may be written 2023.0 or 2.023e3, numbers
+    as text, dates as dd/MM/yyyy.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
+
+    @F.arrow_udf("json string, repaired array<string>")
+    def mended(values: pa.Array) -> pa.Array:
+        rows = []
+        for value in values:
+            found = _load(value.as_py(), _Written)
+            if found is not None:
+                fields, names = _mend(found, kinds)
+                found = {"json": json.dumps(fields), "repaired": names}
+            rows.append(found)
+        return pa.array(rows, pa.struct([("json", pa.string()), ("repaired", pa.list_(pa.string()))]))
+    return mended(value)
+
+
 def outcome(value: Column, keys: list[str] = STREAM_COLUMNS) -> Column:
     """First decoding outcome that applies: null_value, empty, not_json, complete, partial."""
     found = object_keys(value)

@@ -173,9 +173,9 @@ def fit_timed(estimator, data: DataFrame):
 
 
 def scored(model, df: DataFrame, keep: list[str]) -> DataFrame:
-    """Model output with probabilities as an array of doubles."""
-    out = model.transform(df)
-    return out.select(*keep, F.col("prediction").cast("double").alias("prediction"),
+    """The columns to keep as they came, without the means that the model fills in, and its output as doubles."""
+    out = model.transform(df.withColumn("_kept", F.struct(*keep)))
+    return out.select("_kept.*", F.col("prediction").cast("double").alias("prediction"),
                       vector_to_array("probability").alias("probability"))
 
 

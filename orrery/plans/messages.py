@@ -24,6 +24,23 @@ def decode_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decode(read_messages(spark, sf_dir))
 
 
+def repair(records: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
+    """Typed rows of all JSON objects, with fields that strict decoding loses, and the names of those.
+
+    What strict decoding finds stays as it is. ``repaired`` is empty where nothing was lost.
+    """
+    found = records.select(*keep, J.repair_fields(F.col("value")).alias("m")).where(F.col("m").isNotNull())
+    typed = found.select(*keep, F.from_json("m.json", STREAM_SCHEMA).alias("d"), F.col("m.repaired").alias("repaired"))
+    # The reader turns a date that isn't in the calendar into NULL.
+    repaired = F.when(F.col("d.P_UPDATE").isNull(), F.array_remove("repaired", "P_UPDATE")).otherwise(F.col("repaired"))
+    return typed.select(*keep, *[F.col("d")[c].alias(c) for c in STREAM_COLUMNS], repaired.alias("repaired"))
+
+
+def repair_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recover fields that the producer writes in another form, such as 2023.0 for a year."""
+    return repair(read_messages(spark, sf_dir))
+
+
 def message_decode_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     counted = read_messages(spark, sf_dir).groupBy(J.outcome(F.col("value")).alias("outcome")) \
         .agg(F.count(F.lit(1)).alias("n"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import importance, metrics, models
 from ..schema import LABEL, NAME, STREAM_COLUMNS
-from ..session import keyed_dir, path_exists, run_dir
+from ..session import folders_in, keyed_dir, path_exists, run_dir
 from ..sources.catalog import read_catalog
 from .csv import read_catalog_csv
 
@@ -203,10 +203,30 @@ def challenge(current: PipelineModel, rows: DataFrame, more: DataFrame, folder:
         train.unpersist()
         test.unpersist()
     chosen = max(fitted, key=lambda name: (found[name].accuracy, name == "current"))
-    fitted[chosen].write().save(f"{folder}/{uuid4().hex}")
-    return spark.createDataFrame(
+    version = f"{folder}/{len(folders_in(spark, folder)):06d}-{uuid4().hex}"
+    fitted[chosen].write().save(version)
+    report = spark.createDataFrame(
         [(name, train_rows[name], f.n, f.accuracy, f.weighted_f1, name == chosen) for name, f in found.items()],
         "model string, train_rows long, test_rows long, accuracy double, weighted_f1 double, chosen boolean")
+    report.coalesce(1).write.parquet(f"{version}/comparison")  # written last: a version with it is complete
+    return report
+
+
+def versions_path(spark: SparkSession, sf_dir: str) -> str:
+    """Where retraining keeps the models it has chosen."""
+    return keyed_dir(spark, "models/habitability_versions", sf_dir)
+
+
+def load_adopted_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
+    """The model that the last retraining chose; retrains first if there has been none."""
+    folder = versions_path(spark, sf_dir)
+
+    def complete() -> list[str]:
+        return sorted(v for v in folders_in(spark, folder) if path_exists(spark, f"{folder}/{v}/comparison/_SUCCESS"))
+
+    if not complete():
+        retrain_with_exports(spark, sf_dir)
+    return PipelineModel.load(f"{folder}/{complete()[-1]}")
 
 
 def retrain_with_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -214,7 +234,7 @@ def retrain_with_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     exports = read_catalog_csv(spark, sf_dir)
     return challenge(load_habitability_model(spark, sf_dir), read_catalog(spark, sf_dir),
                      exports.where(F.col(NAME).isNotNull() & F.col(LABEL).isNotNull()),
-                     keyed_dir(spark, "models/habitability_versions", sf_dir))
+                     versions_path(spark, sf_dir))
 
 
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:

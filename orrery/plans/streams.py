@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import history
 from ..operators.models import refit_preparation, scored
-from ..schema import LABEL, NAME, PREDICTION_FIELDS, STREAM_COLUMNS, STREAM_SCHEMA
+from ..schema import LABEL, NAME, PREDICTION_FIELDS, RECORD_SCHEMA, STREAM_COLUMNS, STREAM_SCHEMA
 from ..session import keyed_dir, run_dir, table_path
 from ..sources.catalog import MESSAGES, read_catalog
 from ..streaming import state, topic
 from .messages import decode
-from .models import load_habitability_model
+from .models import load_adopted_model, load_habitability_model
 
 DATABASE = "planets"
 CATALOG_TABLE = "planets_data"
 KEYS = ["partition", "offset"]
+NEWEST_LAST = ["timestamp", "offset", "partition", "topic"]
 
 
 def messages_topic(sf_dir: str) -> str:
@@ -41,10 +43,13 @@ def catalog_table_schema(spark: SparkSession, sf_dir: str) -> T.StructType:
                         + list(PREDICTION_FIELDS.fields))
 
 
+def planets_table(spark: SparkSession, sf_dir: str) -> state.WholeTable:
+    """The catalog table, created if missing."""
+    return state.WholeTable(spark, DATABASE, CATALOG_TABLE, catalog_table_schema(spark, sf_dir))
+
+
 def create_catalog_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    name = topic.ensure_table(spark, DATABASE, CATALOG_TABLE,
-                              catalog_table_schema(spark, sf_dir))
-    schema = spark.table(name).schema
+    schema = planets_table(spark, sf_dir).rows().schema
     return spark.createDataFrame(
         [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)],
         "position int, column_name string, data_type string")
@@ -90,10 +95,7 @@ def score_stream(spark: SparkSession, location: str, model, table: str, checkpoi
     decoded = decode(records)
 
     def score(batch: DataFrame, _batch_id: int) -> DataFrame:
-        out = model.transform(batch)
-        return out.select(*KEYS, *STREAM_COLUMNS,
-                          F.col("prediction").cast("double").alias("prediction"),
-                          vector_to_array("probability").alias("probability"))
+        return scored(model, batch, [*KEYS, *STREAM_COLUMNS])
 
     topic.run_to_end(topic.append_batches(decoded, table, checkpoint, score))
 
@@ -175,9 +177,8 @@ def refresh_current(spark: SparkSession, location: str, home: str, model, max_fi
 
     Only the newest records are scored, not every message.
     """
-    order = ["timestamp", "offset", "partition", "topic"]
-    records = decode(topic.read_topic(spark, location, max_files_per_trigger=max_files_per_trigger), keep=order)
-    return scored(model, state.keep_newest(records, home, NAME, order), STREAM_COLUMNS)
+    records = decode(topic.read_topic(spark, location, max_files_per_trigger=max_files_per_trigger), keep=NEWEST_LAST)
+    return scored(model, state.keep_newest(records, home, NAME, NEWEST_LAST), STREAM_COLUMNS)
 
 
 def refresh_planets_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -187,10 +188,43 @@ def refresh_planets_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     model = load_habitability_model(spark, sf_dir)
     location = messages_topic(sf_dir)
-    table = topic.ensure_table(spark, DATABASE, CATALOG_TABLE, catalog_table_schema(spark, sf_dir))
     current = refresh_current(spark, location, keyed_dir(spark, "current_planets", location), model)
-    current.write.insertInto(table, overwrite=True)
-    return spark.table(table)
+    return planets_table(spark, sf_dir).replace(current)
+
+
+def rescore(table: state.WholeTable, model) -> DataFrame:
+    """Score every stored planet again, replace all predictions at once and return old and new ones."""
+    path = run_dir(table.spark, "rescored")
+    stored = table.rows().withColumnsRenamed({"prediction": "old_prediction", "probability": "old_probability"})
+    scored(model, stored, [*STREAM_COLUMNS, "old_prediction", "old_probability"]).write.parquet(path)
+    both = table.spark.read.parquet(path)
+    table.replace(both.drop("old_prediction", "old_probability"))
+    return both.select(NAME, "old_prediction", "old_probability", "prediction", "probability")
+
+
+def rescore_planets_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the predictions of the catalog table up to date with the model that retraining adopted."""
+    refresh_planets_data(spark, sf_dir)
+    return rescore(planets_table(spark, sf_dir), load_adopted_model(spark, sf_dir))
+
+
+def follow_history(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every version of each planet in the topic so far, with the time it was valid.
+
+    New records are added to a lasting table, and the versions are found in all of it: a late
+    record can split a version of any age.
+    """
+    stored = T.StructType([f for name in NEWEST_LAST for f in RECORD_SCHEMA if f.name == name] + list(STREAM_SCHEMA.fields))
+    records, checkpoint = lasting_table(spark, "recorded", location, stored)
+    decoded = decode(topic.read_topic(spark, location, max_files_per_trigger=max_files_per_trigger), keep=NEWEST_LAST)
+    topic.run_to_end(topic.append_batches(decoded.where(F.col(NAME).isNotNull()), records, checkpoint))
+    found = history.versions(spark.table(records), NAME, NEWEST_LAST, STREAM_COLUMNS)
+    home = keyed_dir(spark, "planet_history", location)
+    return state.WholeTable(spark, DATABASE, f"planet_history_{home.rsplit('/', 1)[1]}", found.schema).replace(found)
+
+
+def planet_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return follow_history(spark, messages_topic(sf_dir))
 
 
 def micro_batch_preparation(spark: SparkSession, sf_dir: str) -> DataFrame:

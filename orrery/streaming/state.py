@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import delete_own, folders_in, path_exists
-from .topic import run_to_end
+from .topic import ensure_table, run_to_end, warehouse
 
 
 class Results:
@@ -39,6 +39,37 @@ class Results:
         return None
 
 
+class WholeTable:
+    """A table whose rows are always replaced together.
+
+    Each set of rows is written to a folder of its own. The table moves there once it is
+    complete, so a failed write leaves the old rows, and no reader finds some of each.
+    Earlier folders stay, for readers that still use them.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, table: str, schema: T.StructType) -> None:
+        known = spark.catalog.tableExists(f"{database}.{table}")
+        self.spark, self.name = spark, ensure_table(spark, database, table, schema)
+        self.sets = Results(spark, f"{warehouse(spark)}/{database}.db/{table}_sets")
+        if not known and self.sets.last():  # written by an earlier session
+            self._move()
+
+    def _move(self) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{self.sets.last()[1]}'")
+        self.spark.catalog.refreshTable(self.name)
+
+    def rows(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        last = self.sets.last()
+        schema = self.rows().schema
+        self.sets.written = None
+        self.sets.write(rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]), last[0] + 1 if last else 0)
+        self._move()
+        return self.rows()
+
+
 def running_result(aggregate: DataFrame, home: str) -> DataFrame:
     """The result of a streaming aggregate over all records so far.
 
