@@ -21,6 +21,23 @@ def selected_columns(model: PipelineModel) -> list[str]:
     return [name.removesuffix("_indexed") for name in assembler.getInputCols()]
 
 
+def shuffled_variants(numbered: DataFrame, label: str, needed: list[str], features: list[str], seed: int = SEED) -> DataFrame:
+    """Every row once as it is (``feature`` NULL) and once for each feature, with that one value taken from another row.
+
+    ``numbered`` has the rows with their ``rank``, from 0 without gaps.
+    """
+    n = numbered.count()
+    # The first variant keeps all values; the others each take one from another row.
+    draw = random.Random(seed)
+    shifts = [(None, 0), *((feature, draw.randrange(1, max(n, 2))) for feature in features)]
+    steps = F.array(*[F.struct(F.lit(f).cast("string").alias("feature"), F.lit(shift).cast("long").alias("shift")) for f, shift in shifts])
+    variants = numbered.select("*", F.explode(steps).alias("v")).select("*", "v.feature", F.pmod(F.col("rank") + F.col("v.shift"), F.lit(max(n, 1))).alias("_from"))
+    donors = numbered.select(F.col("rank").alias("_from"), F.struct(*features).alias("_donor"))
+    # Well compressed rows look small enough to broadcast, but take many times that size in the driver's memory.
+    return variants.join(donors.hint("merge"), "_from").select(
+        "feature", label, *[F.when(F.col("feature") == c, F.col(f"_donor.{c}")).otherwise(F.col(c)).alias(c) if c in features else c for c in needed])
+
+
 def shuffled_accuracy(model: PipelineModel, rows: DataFrame, label: str, seed: int = SEED) -> DataFrame:
     """One row for each feature: accuracy, shuffled_accuracy and accuracy_drop.
 
@@ -37,16 +54,7 @@ def shuffled_accuracy(model: PipelineModel, rows: DataFrame, label: str, seed: i
     mixed = F.xxhash64(F.lit(seed), *needed, label)
     rank_within(rows.select(label, *needed, F.lit(0).alias("_all"), mixed.alias("_mixed")), ["_all"], [F.col("_mixed")]) \
         .drop("_all", "_mixed").write.parquet(path)
-    numbered = spark.read.parquet(path)
-    n = numbered.count()
-    # The first variant keeps all values; the others each take one from another row.
-    draw = random.Random(seed)
-    shifts = [(None, 0), *((feature, draw.randrange(1, max(n, 2))) for feature in features)]
-    steps = F.array(*[F.struct(F.lit(f).cast("string").alias("feature"), F.lit(shift).cast("long").alias("shift")) for f, shift in shifts])
-    variants = numbered.select("*", F.explode(steps).alias("v")).select("*", "v.feature", F.pmod(F.col("rank") + F.col("v.shift"), F.lit(max(n, 1))).alias("_from"))
-    donors = numbered.select(F.col("rank").alias("_from"), F.struct(*features).alias("_donor"))
-    given = variants.join(donors, "_from").select(
-        "feature", label, *[F.when(F.col("feature") == c, F.col(f"_donor.{c}")).otherwise(F.col(c)).alias(c) if c in features else c for c in needed])
+    given = shuffled_variants(spark.read.parquet(path), label, needed, features, seed)
     correct = F.avg(F.when(F.col("prediction") == F.col(label), 1.0).otherwise(0.0))
     scores = {r.feature: r.score for r in model.transform(given).groupBy("feature").agg(correct.alias("score")).collect()}
     whole = scores.get(None)

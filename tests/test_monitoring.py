@@ -90,6 +90,18 @@ def test_shuffling_keeps_a_columns_values(spark, odd_dir, monkeypatch):
     assert sorted(repr(r[feature]) for r in whole) == sorted(repr(r[feature]) for r in moved) == want
 
 
+def test_shuffling_does_not_broadcast_the_rows(spark):
+    """However small the rows look, the driver never holds them."""
+    numbered = spark.range(20).selectExpr("id AS rank", "id AS label", "id * 2 AS a", "id * 3 AS b")
+    given = importance.shuffled_variants(numbered, "label", ["a", "b"], ["a"])
+    assert "Broadcast" not in given._jdf.queryExecution().executedPlan().toString()
+    rows = given.collect()
+    assert "Broadcast" not in given._jdf.queryExecution().executedPlan().toString()
+    moved = [r for r in rows if r.feature == "a"]
+    assert len(rows) == 40 and sorted(r.a for r in moved) == [2 * i for i in range(20)]
+    assert all(r.b == 3 * r.label and r.a != 2 * r.label for r in moved)
+
+
 def test_retraining_adopts_only_a_better_model(spark, odd_dir):
     rows = {r.model: r for r in models.retrain_with_exports(spark, odd_dir).collect()}
     current, candidate = rows["current"], rows["candidate"]
