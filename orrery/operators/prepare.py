@@ -171,12 +171,12 @@ def encode_categories(df: DataFrame, dictionary: DataFrame, columns: list[str],
         if c in rare:
             out = out.withColumn("_common", code)
             codes = known.where(~common & (F.col("column_name") == c)).select(
-                F.col("value").alias("_value"), F.lit(0).cast("long").alias("_spread"), F.col("code").cast("double").alias("_rare"))
+                F.concat(F.lit("="), "value").alias("_key"), F.col("code").cast("double").alias("_rare"))
+            # One key of text: of two keys, Spark would drop one that is constant on one side.
             sought = F.col("_common").isNull() & F.col(c).isNotNull()
-            keyed = out.withColumns({"_value": F.when(sought, F.col(c)).otherwise(""),
-                                     "_spread": F.when(sought, 0).otherwise(1 + F.monotonically_increasing_id())})
-            out = keyed.join(codes, ["_value", "_spread"], "left").withColumn(f"_code_{c}", F.coalesce("_common", "_rare")) \
-                .drop("_value", "_spread", "_common", "_rare")
+            keyed = out.withColumn("_key", F.when(sought, F.concat(F.lit("="), c)).otherwise(F.monotonically_increasing_id().cast("string")))
+            out = keyed.join(codes, "_key", "left").withColumn(f"_code_{c}", F.coalesce("_common", "_rare")) \
+                .drop("_key", "_common", "_rare")
             code = F.col(f"_code_{c}")
         lookups.append(F.coalesce(code, F.lit(float(sizes.get(c, 0)))).alias(c + suffix))
     kept = [F.col(f.name) for f in df.schema.fields if keep_original or f.name not in columns]

@@ -156,3 +156,20 @@ def test_codes_with_one_value_in_half_of_all_rows(spark):
         assert len(rows) == len(values) + 1 and rows[-1].s_indexed == len(code) and rows[-1].t_indexed == 1
         assert all(rows[i].s_indexed == code.get(v, len(code)) and rows[i].t_indexed == 0 for i, v in enumerate(values))
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_without_a_rare_value_are_spread_over_the_join(spark):
+    """NULL and common values, which find nothing in the join, don't meet in one task."""
+    values = [None] * 2000 + ["hot"] * 2000 + [f"v{i}" for i in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    dictionary = prepare.category_dictionary(df, ["s"])
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        sizes = prepare.encode_categories(df, dictionary, ["s"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(r["count"] for r in sizes) < len(values) / 4
