@@ -89,16 +89,18 @@ def parse_fields(value: Column, schema: T.StructType = STREAM_SCHEMA) -> Column:
 
     Keys match names exactly and other keys are ignored. A field is NULL when it is
     missing, null or of the wrong kind: integers need a JSON integer of 32 bits,
-    doubles a JSON number or NaN, dates text as yyyy-MM-dd, strings text. Anything
-    but one complete JSON object gives all fields NULL.
+    doubles a JSON number or NaN, dates text as yyyy-MM-dd, strings text. The struct
+    is NULL for anything but one complete JSON object.
     """
     kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
 
     @F.arrow_udf("string")
     def checked(values: pa.Array) -> pa.Array:
-        found = (_load(v.as_py()) or {} for v in values)
-        return pa.array([json.dumps({k: v for k, v in f.items() if k in kinds and _fits(v, kinds[k])}) for f in found], pa.string())
-    return F.from_json(checked(value), schema)
+        found = (_load(v.as_py()) for v in values)
+        return pa.array([None if f is None else json.dumps({k: v for k, v in f.items() if k in kinds and _fits(v, kinds[k])}) for f in found],
+                        pa.string())
+    # Otherwise a filter on a field would check each payload again, in a second Python worker for each task.
+    return F.from_json(checked.asNondeterministic()(value), schema)
 
 
 def _whole(digits: str) -> int | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -60,14 +60,14 @@ def unknown_message_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     return unknown_fields(read_messages(spark, sf_dir))
 
 
-def bad_reason():
-    """Reason a record is unusable, or NULL for a usable one."""
+def bad_reason(fields: Column | None = None) -> Column:
+    """Reason a record is unusable, or NULL for a usable one. ``fields`` are those parsed from its value, if at hand."""
     value = F.col("value")
-    name = J.parse_fields(value)["P_NAME"]
+    fields = J.parse_fields(value) if fields is None else fields
     return (F.when(value.isNull(), "null_value")
             .when(F.octet_length(value) == 0, "empty")
-            .when(J.object_keys(value).isNull(), "not_json")
-            .when(name.isNull(), "no_name"))
+            .when(fields.isNull(), "not_json")
+            .when(fields["P_NAME"].isNull(), "no_name"))
 
 
 def quarantine(records: DataFrame, good_path: str, bad_path: str):
@@ -77,9 +77,9 @@ def quarantine(records: DataFrame, good_path: str, bad_path: str):
     in exactly one of them.
     """
     spark = records.sparkSession
-    tagged = records.withColumn("reason", bad_reason())
-    good = decode(tagged.where(F.col("reason").isNull()), keep=("partition", "offset",
-                                                                 "timestamp"))
+    tagged = records.withColumn("d", J.parse_fields(F.col("value"))).withColumn("reason", bad_reason(F.col("d")))
+    good = tagged.where(F.col("reason").isNull()).select(
+        "partition", "offset", "timestamp", *[F.col("d")[c].alias(c) for c in STREAM_COLUMNS])
     bad = tagged.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "timestamp", "reason",
         J.decode_payload(F.col("value")).alias("value_text"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from orrery.functions import json as J
 from orrery.plans import messages
 from orrery.sources import csv_lines
+from orrery.sources.catalog import read_messages
 
 GOOD = b'{"P_NAME": " Kerev b", "P_YEAR": 2019, "P_MASS": NaN, "P_UPDATE": "2020-01-05", "note": {"a": [1]}}'
 BAD = [b"{} junk", b"{} {}", b"{'P_NAME': 'x'}", b"[]", b"42", b"oops", b'{"P_NAME": "x"', b"\xff\xfe", b" "]
@@ -54,3 +55,19 @@ def test_late_records(spark):
                                  "topic string, partition int, offset long, timestamp timestamp")
     first, second = messages.late_records(rows).orderBy("partition").collect()
     assert tuple(first)[2:] == (5, 2, 2.5, 4.0) and (second.records, second.late_records) == (6, 3)
+
+
+def test_each_payload_is_checked_once(spark, odd_dir):
+    """A filter on decoded fields doesn't decode them a second time."""
+    named = messages.decode(read_messages(spark, odd_dir)).where("P_NAME IS NOT NULL")
+    assert named._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_an_empty_object_has_no_name_but_is_json(spark, tmp_path):
+    """Made-up payloads at the border between the reasons."""
+    values = [None, b"", b"{}", b"[]", b'{"P_NAME": "a"} x', b'{"P_NAME": 1}', b'{"P_NAME": "a"}']
+    records = spark.createDataFrame([(0, i, datetime.datetime(2026, 1, 1), v) for i, v in enumerate(values)],
+                                    "partition int, offset long, timestamp timestamp, value binary")
+    good, bad = messages.quarantine(records, f"{tmp_path}/good", f"{tmp_path}/bad")
+    assert [(r.offset, r.P_NAME) for r in good.collect()] == [(6, "a")]
+    assert {r.offset: r.reason for r in bad.collect()} == {0: "null_value", 1: "empty", 2: "no_name", 3: "not_json", 4: "not_json", 5: "no_name"}
