@@ -11,14 +11,16 @@ order. Pieces of text seen before in a worker aren't encoded again.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .tokens import PieceEncoder
 
@@ -171,3 +173,26 @@ def decode(ids: Column, ranks: str) -> Column:
         return pa.array(out + merges(ranks).decode(rows), pa.binary())
     # With an expression in between, Spark computes encoded ids once, not again inside the decoder.
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
+    """Replace ``text`` by its token ids, ``ids``, and the bytes that these stand for, ``decoded``.
+
+    Both steps share one worker and one merge table for each task, and pass on a thousand
+    texts at a time, so memory doesn't grow with Spark's batches.
+    """
+    kept = [field for field in docs.schema if field.name != "text"]
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                ids, bounds = merges(ranks).encode(part["text"])
+                ids = ids.view(np.int32)
+                decoded = merges(ranks).decode([ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)])
+                yield pa.record_batch({**{field.name: part[field.name] for field in kept},
+                                       "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids)),
+                                       "decoded": pa.array(decoded, pa.binary())})
+
+    made = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())]
+    return docs.mapInArrow(coded, T.StructType([*kept, *made]))

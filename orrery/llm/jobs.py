@@ -84,11 +84,10 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode the ids again; both are returned as digests."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    ids = _documents(spark, sf_dir).select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    coded = bpe.round_trip(_documents(spark, sf_dir).select("doc_id", "text"), _tokenizer("byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def write_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -203,6 +203,16 @@ def test_bpe_round_trip(docs, texts):
         assert r.ids == coder.encode_ordinary(r.text or "") and bytes(r.back).decode() == (r.text or "")
 
 
+def test_bpe_round_trip_in_one_worker(docs):
+    """Both steps run in the same Python worker, so a task needs only one merge table."""
+    ranks = _vocabulary("byte_bpe_50k.tiktoken")
+    coded = bpe.round_trip(docs, ranks)
+    assert coded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    rows = sorted((str(r.doc_id), bytes(r.decoded).decode(), r.ids) for r in coded.collect())
+    apart = docs.select("doc_id", "text", bpe.encode(F.col("text"), ranks).alias("ids")).collect()
+    assert rows == sorted((str(r.doc_id), r.text or "", r.ids) for r in apart)
+
+
 def test_encoders_match_their_libraries():
     """Gaps of every kind in made-up texts, and words of 100,000 letters."""
     import tiktoken
