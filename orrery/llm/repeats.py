@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +30,46 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("first",
 _SPANS = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 
 
-def common_windows(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """Starts of the strings of ``length`` bytes in each piece that start elsewhere in the pieces too."""
+def common_windows(pieces: list[bytes], places: list[int], length: int, anchor: int) -> list[np.ndarray]:
+    """Starts of the strings of ``length`` bytes around each piece's anchor that lie around another piece's too.
+
+    An anchor, the ``anchor`` bytes at a piece's place, is one symbol of the text whose suffixes are sorted.
+    """
     symbols: list[int] = []
-    for piece in pieces:
-        symbols += [b + 2 for b in piece]
+    number: dict[bytes, int] = {}
+    for piece, place in zip(pieces, places, strict=True):
+        symbols += [b + 2 for b in piece[:place]]
+        symbols.append(258 + number.setdefault(piece[place:place + anchor], len(number)))
+        symbols += [b + 2 for b in piece[place + anchor:]]
         symbols.append(1)
     whole = b"\0".join(pieces)
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes + 1) - sizes - 1
+    shorter = np.arange(len(pieces)) * (anchor - 1)  # symbols that a piece's place in the text has less before it than bytes
     order = np.array(suffix_array([*symbols, 0]))[1:]
-    piece = np.searchsorted(begins, order, side="right") - 1
-    order = order[order + length <= begins[piece] + sizes[piece]]
+    piece = np.searchsorted(begins - shorter, order, side="right") - 1
+    order += shorter[piece]
+    inside = (order <= begins[piece] + np.array(places)[piece]) & (order + length <= begins[piece] + sizes[piece])
+    order = order[inside]
     same = [whole[a:a + length] == whole[b:b + length] for a, b in zip(order.tolist(), order[1:].tolist(), strict=False)]
     shared = np.array([False, *same]) | np.array([*same, False]) if len(order) else np.zeros(0, bool)
     found = np.sort(order[shared])
-    return [found[(found >= b) & (found < b + n)] - b for b, n in zip(begins, sizes, strict=True)]
+    bounds = np.searchsorted(found, np.append(begins, len(whole) + 1))
+    return [found[a:b] - begin for a, b, begin in zip(bounds, bounds[1:], begins, strict=False)]
+
+
+def around(piece: bytes, place: int, length: int, anchor: int, step: int = 20) -> list[tuple[int, bytes]]:
+    """Parts of a piece, of which it shares at least one with any piece that has a string around the anchor in common.
+
+    Such a string has ``length - anchor`` bytes beside the anchor. If at least k steps of them, but not
+    k + 1, lie on its left, then more than the others less one step lie on its right.
+    """
+    beside, found = length - anchor, []
+    for left in range(0, beside + 1, step):
+        stop = place + anchor + max(0, beside - left - step + 1)
+        if left <= place and stop <= len(piece):
+            found.append((left, piece[place - left:stop]))
+    return found
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, anchor: int = 80) -> DataFrame:
@@ -73,7 +97,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, anchor: int = 80) -> Data
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(rows: list[dict]) -> pa.RecordBatch:
             found = []
-            for row, starts in zip(rows, common_windows([r["bytes"] for r in rows], length), strict=True):
+            for row, starts in zip(rows, common_windows([r["bytes"] for r in rows], [r["place"] for r in rows], length, anchor), strict=True):
                 for near in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else ():
                     found.append({**row, "start": row["first"] + int(near[0]), "stop": row["first"] + int(near[-1]) + length})
             return pa.RecordBatch.from_pylist(found, schema=_SPANS)
@@ -81,13 +105,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, anchor: int = 80) -> Data
         rows, size = [], 0
         for _, group in groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["anchor"]):
             group = list(group)
-            # Strings in common lie around the anchor, so they hold half of the
-            # other bytes on its left or on its right: pieces alone with both are left out.
-            half = (length - anchor) // 2
-            sides = [(r["bytes"][max(0, r["place"] - half):r["place"]] if r["place"] >= half else None,
-                      r["bytes"][r["place"] + anchor:r["place"] + anchor + half + 1]) for r in group]
-            left, right = (Counter(side) for side in zip(*sides, strict=True))
-            rows += [r for r, (a, b) in zip(group, sides, strict=True) if (a is not None and left[a] > 1) or right[b] > 1]
+            parts = [around(r["bytes"], r["place"], length, anchor) for r in group]
+            held = Counter(chain.from_iterable(parts))
+            rows += [r for r, own in zip(group, parts, strict=True) if any(held[part] > 1 for part in own)]
             size = sum(len(r["bytes"]) for r in rows)
             if size > 50_000:
                 yield spans(rows)

@@ -30,7 +30,7 @@ def suffix_array(text: Sequence[int]) -> list[int]:
         done[g] = True
         descending.append(g)
         pointers: dict[int, int] = {}
-        for i in sorted(groups[g]):
+        for i in sorted(groups[g]) if len(groups[g]) > 1 else groups[g]:
             p = i - 1
             while p >= 0 and done[group[p]]:
                 p = previous[p]
@@ -39,9 +39,12 @@ def suffix_array(text: Sequence[int]) -> list[int]:
                 pointers[p] = pointers.get(p, 0) + 1
         moved: dict[tuple[int, int], list[int]] = {}
         for p, count in pointers.items():
-            moved.setdefault((count, group[p]), []).append(p)
-        for count, old in sorted(moved, reverse=True):
+            if len(groups[group[p]]) > 1:
+                moved.setdefault((count, group[p]), []).append(p)
+        for count, old in sorted(moved, reverse=True) if len(moved) > 1 else moved:
             suffixes, new, upper = moved[count, old], len(groups), above[old]
+            if len(suffixes) == len(groups[old]):  # nothing would be left in the old group
+                continue
             groups[old].difference_update(suffixes)
             groups.append(set(suffixes))
             done.append(False)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,26 @@ def test_suffix_array():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_passages_around_an_anchor():
+    """Only pieces that can share a string are sorted, and their anchors count as one symbol each."""
+    draw = random.Random(8)
+    anchors = [draw.randbytes(8) for _ in range(3)]
+    pieces = []
+    for _ in range(150):
+        place = draw.randrange(13)
+        pieces.append((bytes(draw.choices(b"ab", (9, 1), k=place)) + draw.choice(anchors) + bytes(draw.choices(b"ab", (9, 1), k=draw.randrange(12 - place, 13))), place))
+    pieces = [(p, at) for p, at in dict.fromkeys(pieces) if len(p) >= 20]
+    strings = [[(p[i:i + 20], at - i) for i in range(min(at, len(p) - 20) + 1) if i + 20 >= at + 8] for p, at in pieces]
+    held = Counter(string for own in strings for string in own)
+    want = [[i for i in range(min(at, len(p) - 20) + 1) if i + 20 >= at + 8 and held[p[i:i + 20], at - i] > 1] for p, at in pieces]
+    assert any(want) and not all(want)
+    assert [found.tolist() for found in repeats.common_windows([p for p, _ in pieces], [at for _, at in pieces], 20, 8)] == want
+    parts = [repeats.around(p, at, 20, 8, step=3) for p, at in pieces]
+    shared = Counter(part for own in parts for part in own)
+    left = [any(shared[part] > 1 for part in own) for own in parts]
+    assert all(kept or not found for kept, found in zip(left, want, strict=True)) and not all(left)
+
+
 def test_repeated_passages(docs, empty, texts):
     raw = [(t or "").encode() for _, t in texts]
     seen = {}
