@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ SLICE_BYTES = 4_000_000
 def pieces(texts: pa.Array) -> pa.ListArray:
     """The pieces of each text, which make it up in order."""
     # A character that no text holds marks the cuts.
-    mark = next(m for m in map(chr, (1, *range(0xE000, 0x110000))) if not pc.any(pc.match_substring(texts, m)).as_py())
+    held = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "")[0].as_buffer().to_pybytes()
+    mark = next(m for m in map(chr, (1, *range(0xE000, 0x110000))) if m.encode() not in held)
     marked = pc.replace_substring_regex(texts, pattern=BEFORE_WORD, replacement=mark + r"\0")
     return pc.split_pattern(pc.replace_substring_regex(marked, pattern=AFTER_LETTER, replacement=r"\1" + mark + r"\2"), pattern=mark)
 
@@ -41,7 +43,7 @@ class PieceEncoder:
     def _slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = pieces(texts)
         coded = found.flatten().dictionary_encode()
-        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if self.size > self.limit:
             self.known.clear()
             self.size = 0
@@ -75,9 +77,38 @@ def library_encoder(path: str) -> PieceEncoder:
     """An encoder for a file of the tokenizers library; special tokens' strings are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
+    from tokenizers.decoders import ByteLevel
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+
+    def singly(new: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.decoder, ByteLevel):
+        return PieceEncoder(singly)
+    # Each character of a byte-level token is a byte of text.
+    n_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
+        n_bytes[i] = len(token)
+
+    def together(new: list[str]) -> list[bytes]:
+        """Ids of pieces that can follow any other, encoded as one text and told apart by their bytes."""
+        ids = np.array(tokenizer.encode_batch_fast(["".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.append(0, np.cumsum(n_bytes[ids]))
+        wanted = np.cumsum([0] + [len(piece.encode()) for piece in new])
+        places = np.searchsorted(ends, wanted)
+        if ends[-1] != wanted[-1] or (ends[places] != wanted).any():
+            return singly(new)
+        raw, places = ids.tobytes(), (4 * places).tolist()
+        return [raw[a:b] for a, b in pairwise(places)]
+
+    def encode(new: list[str]) -> list[bytes]:
+        apart = pc.match_substring_regex(pa.array(new, pa.string()), pattern=r"\A" + BEFORE_WORD).to_numpy(zero_copy_only=False)
+        words = list(compress(new, apart))
+        found = chain.from_iterable(together(words[i:i + 500]) for i in range(0, len(words), 500))
+        others = iter(singly(list(compress(new, ~apart))))
+        return [next(found if word else others) for word in apart.tolist()]
+    return PieceEncoder(encode)
 
 
 def ended(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
