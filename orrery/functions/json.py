@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from decimal import Decimal, InvalidOperation
 
@@ -24,6 +25,8 @@ _DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 _DAY_FIRST = re.compile(r"[0-9]{2}/[0-9]{2}/[0-9]{4}")
 _NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
+PIECE = 500  # payloads whose results a Python worker holds at once
+
 
 def decode_payload(value: Column) -> Column:
     """Message bytes as UTF-8 text."""
@@ -73,14 +76,24 @@ def _fits(value: object, kind: str) -> bool:
     return isinstance(value, (int, float))
 
 
+def _in_pieces(batches: Iterator[pa.Array], result: Callable[[bytes | None], object], kind: pa.DataType) -> Iterator[pa.Array]:
+    """The result for each payload, handed on piece by piece: a worker never holds those of a whole batch."""
+    for values in batches:
+        for start in range(0, len(values), PIECE):
+            yield pa.array([result(v.as_py()) for v in values[start:start + PIECE]], kind)
+        del values  # before the next batch is read
+
+
 def object_keys(value: Column) -> Column:
     """The distinct top-level keys of a payload, or NULL if it isn't one complete JSON object."""
-    @F.arrow_udf("array<string>")
-    def keys(values: pa.Array) -> pa.Array:
-        found = (_load(v.as_py()) for v in values)
+    def found(payload: bytes | None) -> list[str] | None:
+        fields = _load(payload)
         # Half of a surrogate pair is valid in JSON but not in UTF-8.
-        return pa.array([None if f is None else list(dict.fromkeys(k.encode("utf-8", "replace").decode() for k in f)) for f in found],
-                        pa.list_(pa.string()))
+        return None if fields is None else list(dict.fromkeys(k.encode("utf-8", "replace").decode() for k in fields))
+
+    @F.arrow_udf("array<string>")
+    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_pieces(batches, found, pa.list_(pa.string()))
     return keys(value)
 
 
@@ -94,11 +107,13 @@ def parse_fields(value: Column, schema: T.StructType = STREAM_SCHEMA) -> Column:
     """
     kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
 
+    def fitting(payload: bytes | None) -> str | None:
+        fields = _load(payload)
+        return None if fields is None else json.dumps({k: v for k, v in fields.items() if k in kinds and _fits(v, kinds[k])})
+
     @F.arrow_udf("string")
-    def checked(values: pa.Array) -> pa.Array:
-        found = (_load(v.as_py()) for v in values)
-        return pa.array([None if f is None else json.dumps({k: v for k, v in f.items() if k in kinds and _fits(v, kinds[k])}) for f in found],
-                        pa.string())
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_pieces(batches, fitting, pa.string())
     # Otherwise a filter on a field would check each payload again, in a second Python worker for each task.
     return F.from_json(checked.asNondeterministic()(value), schema)
 
@@ -161,16 +176,16 @@ def repair_fields(value: Column, schema: T.StructType = STREAM_SCHEMA) -> Column
     """
     kinds = {f.name: f.dataType.simpleString() for f in schema.fields}
 
+    def repaired(payload: bytes | None) -> dict | None:
+        found = _load(payload, _Written)
+        if found is None:
+            return None
+        fields, names = _mend(found, kinds)
+        return {"json": json.dumps(fields), "repaired": names}
+
     @F.arrow_udf("json string, repaired array<string>")
-    def mended(values: pa.Array) -> pa.Array:
-        rows = []
-        for value in values:
-            found = _load(value.as_py(), _Written)
-            if found is not None:
-                fields, names = _mend(found, kinds)
-                found = {"json": json.dumps(fields), "repaired": names}
-            rows.append(found)
-        return pa.array(rows, pa.struct([("json", pa.string()), ("repaired", pa.list_(pa.string()))]))
+    def mended(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_pieces(batches, repaired, pa.struct([("json", pa.string()), ("repaired", pa.list_(pa.string()))]))
     return mended(value)
 
 

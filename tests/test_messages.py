@@ -2,6 +2,7 @@
 
 import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orrery.functions import json as J
@@ -71,3 +72,22 @@ def test_an_empty_object_has_no_name_but_is_json(spark, tmp_path):
     good, bad = messages.quarantine(records, f"{tmp_path}/good", f"{tmp_path}/bad")
     assert [(r.offset, r.P_NAME) for r in good.collect()] == [(6, "a")]
     assert {r.offset: r.reason for r in bad.collect()} == {0: "null_value", 1: "empty", 2: "no_name", 3: "not_json", 4: "not_json", 5: "no_name"}
+
+
+def test_results_of_a_batch_are_handed_on_in_pieces():
+    """A worker holds the results of few payloads, however many arrive together."""
+    payloads = [b"%d" % i for i in range(2 * J.PIECE + 1)]
+    done = []
+    pieces = J._in_pieces(iter([pa.array(payloads), pa.array([], pa.binary()), pa.array([None])]), lambda v: done.append(v) or v, pa.binary())
+    first = next(pieces)
+    assert len(first) == len(done) == J.PIECE
+    assert [v.as_py() for piece in [first, *pieces] for v in piece] == [*payloads, None]
+
+
+def test_many_payloads_keep_their_order(spark):
+    """Made-up payloads, more than fit a piece; each result stays beside its own record."""
+    n = 3 * J.PIECE + 7
+    records = spark.range(0, n, 1, 1).select("id", F.when(F.col("id") % 5 > 0, F.format_string('{"P_NAME": "%d", "k%d": 1}', "id", "id")).cast("binary").alias("value"))
+    rows = records.select("id", J.parse_fields(F.col("value"))["P_NAME"].alias("name"), J.object_keys(F.col("value")).alias("keys"),
+                          J.repair_fields(F.col("value"))["json"].alias("json")).collect()
+    assert [tuple(r) for r in rows] == [(i, str(i), ["P_NAME", f"k{i}"], f'{{"P_NAME": "{i}"}}') if i % 5 else (i, None, None, None) for i in range(n)]
